@@ -239,19 +239,18 @@ def company_tables(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ whole report
 
 def report_tables(spark: SparkSession, lines: DataFrame, as_of, by: Sequence[str] = (),
-                  order_key: str = "line_id", with_ranks: bool = True) -> dict[str, DataFrame]:
-    """Every table of the report for lines that already carry COMPANY and
-    the per-line amounts.  With ``by`` each group is its own ledger."""
+                  order_key: str = "line_id") -> dict[str, DataFrame]:
+    """Every table of the report, except the enriched lines, for lines that
+    already carry COMPANY and the per-line amounts.  With ``by`` each group
+    is its own ledger."""
     by = list(by)
     summary = sm.company_summary(lines, by)
     totals = sm.summary_totals(lines, by)
-    enriched = with_ranks_and_score(lines, by) if with_ranks else lines
     top_rev = rp.top_lines(lines, "TAXBLEAMT", rp.TOP_K, by, order_key)
     top_qty = rp.top_lines(lines, "QTY", rp.TOP_K, by, order_key)
     top_co_rev = rp.top_companies_by_revenue(summary, rp.TOP_K, by)
     top_co_qty = rp.top_companies_by_quantity(summary, rp.TOP_K, by)
-    tables = {
-        "enriched_lines": enriched,
+    return {
         "company_summary": sm.companies_by_revenue(summary, by),
         "totals": totals,
         "kpi_cards": rp.kpi_cards(totals, by),
@@ -259,20 +258,50 @@ def report_tables(spark: SparkSession, lines: DataFrame, as_of, by: Sequence[str
             rp.product_table(top_qty, "quantity", by)),
         "company_tables": rp.company_table(top_co_rev, "revenue", by).unionByName(
             rp.company_table(top_co_qty, "quantity", by)),
-        "metadata": rp.report_metadata(spark, as_of),
     }
-    return tables
 
 
-def publish(tables: dict[str, DataFrame], out_dir: str, report_date, partition_by: Sequence[str] = ()) -> None:
-    """Write every table under ``out_dir/<table>/report_date=<date>/...``.
+def _write(df: DataFrame, path: str, report_date, partition_by: Sequence[str] = ()) -> None:
+    df = df.withColumn("report_date", F.lit(report_date).cast("date"))
+    if partition_by:
+        df = df.repartition(*partition_by)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_date", *partition_by).parquet(path))
+
+
+def _read_partition(spark: SparkSession, path: str, report_date) -> DataFrame:
+    df = spark.read.parquet(path)
+    return df.where(F.col("report_date") == F.lit(report_date).cast("date")).drop("report_date")
+
 
-    Partition overwrite is dynamic, so a rerun replaces only the partitions
-    it writes (the same day, and with ``partition_by`` the same groups)."""
+def publish_report(spark: SparkSession, lines: DataFrame, out_dir: str, as_of,
+                   by: Sequence[str] = (), order_key: str = "line_id", with_ranks: bool = True,
+                   partition_by: Sequence[str] = (),
+                   extra: dict | None = None) -> dict[str, str]:
+    """Write the whole report under ``out_dir/<table>/report_date=<date>/``.
+
+    The enriched lines are written first and every other table is computed
+    from that written copy, so the catalog join and the rank computation
+    run once and later stages do not depend on a long lineage.  Partition
+    overwrite is dynamic: a rerun replaces only the partitions it writes
+    (the same day and, with ``partition_by``, the same groups).  ``extra``
+    maps table names to functions of the written lines giving more tables.
+    Returns the folder of every table.
+    """
+    report_date = as_of.date() if hasattr(as_of, "date") else as_of
+    paths = {}
+    enriched = with_ranks_and_score(lines, by) if with_ranks else lines
+    paths["enriched_lines"] = os.path.join(out_dir, "enriched_lines")
+    _write(enriched, paths["enriched_lines"], report_date, partition_by)
+    written = _read_partition(spark, paths["enriched_lines"], report_date)
+    tables = report_tables(spark, written, as_of, by, order_key)
+    for name, make in (extra or {}).items():
+        tables[name] = make(written)
+    tables["metadata"] = rp.report_metadata(spark, as_of)
     for name, df in tables.items():
-        df = df.withColumn("report_date", F.lit(report_date).cast("date"))
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_date", *partition_by).parquet(os.path.join(out_dir, name)))
+        paths[name] = os.path.join(out_dir, name)
+        _write(df, paths[name], report_date, partition_by if name != "metadata" else ())
+    return paths
 
 
 def ledger_report(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
@@ -286,11 +315,9 @@ def ledger_report(spark: SparkSession, folder: str, as_of=None, out_dir: str | N
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     out_dir = out_dir or job_folder(spark, "ledger_report")
     lines = ledger_company_lines(spark, folder)
-    tables = report_tables(spark, lines, as_of)
+    paths = publish_report(spark, lines, out_dir, as_of)
     report_date = as_of.date() if hasattr(as_of, "date") else as_of
-    publish(tables, out_dir, report_date)
-    written = spark.read.parquet(os.path.join(out_dir, "company_summary"))
-    return written.where(F.col("report_date") == F.lit(report_date).cast("date")).select(
+    return _read_partition(spark, paths["company_summary"], report_date).select(
         *sm.SUMMARY_COLUMNS, "position")
 
 

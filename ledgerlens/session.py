@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,10 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark)
     if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is the only place every task can reach.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+        root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
