@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import finite
+from ..operators.stages import settle
 from ..functions.text import NUMBER_PATTERN
 
 REQUIRED_COLUMNS = ["ITNAME", "QTY", "TAXBLEAMT", "GST"]
@@ -28,17 +29,6 @@ COLUMN_ALIASES = {"NAMT": "TAXBLEAMT", "PER": "GST"}
 RECORDS_SCHEMA = "array<map<string,string>>"
 
 
-def _settle(df: DataFrame) -> DataFrame:
-    """Evaluate the columns once, here.
-
-    Filters on derived columns are otherwise pushed below the projections
-    that define them, with every reference to an expensive JSON expression
-    copied into the predicate.  A one-row generator per input row is a
-    boundary the optimizer does not push through.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload_id: a redelivery repeats the same request, so the
     earliest delivery stands for it (``first_received_at``)."""
@@ -77,7 +67,7 @@ def unwrap(payloads: DataFrame) -> DataFrame:
     out = out.withColumn("records_json", records_json)
     reached = F.col("records_json").isNotNull() & F.try_parse_json(F.col("records_json")).isNotNull()
     out = out.withColumn("record_count", F.when(reached, F.json_array_length(F.col("records_json"))))
-    return _settle(out.withColumn("body_keys", F.when(is_object, F.json_object_keys(F.col("body")))))
+    return settle(out.withColumn("body_keys", F.when(is_object, F.json_object_keys(F.col("body")))))
 
 
 def with_records(unwrapped: DataFrame) -> DataFrame:
@@ -154,7 +144,7 @@ def checked_payloads(payloads: DataFrame) -> DataFrame:
     detail = (F.when(F.col("reason") == "no_data", F.array_join(F.col("body_keys"), ", "))
               .when(F.col("reason") == "missing_columns", F.array_join(F.col("missing"), ", "))
               .when(F.col("reason") == "duplicate_columns", F.array_join(F.col("twice"), ", ")))
-    return _settle(df.withColumn("reason", reason).withColumn("detail", detail))
+    return settle(df.withColumn("reason", reason).withColumn("detail", detail))
 
 
 def unwrap_payloads(payloads: DataFrame) -> DataFrame:
