@@ -41,14 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job run.
-
-    Jobs that write tables, checkpoints or stream state use this, so that
-    everything they leave lies on storage every executor can reach.  The
-    cluster names the folder in ``spark.checkpoint.dir``; a session without
-    one is a configuration error rather than a cue to use local disk.
-    """
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session; a local session without one
+    gets its own temporary folder (a cluster must name shared storage)."""
     root = checkpoint_root(spark)
     if root is None:
         if not spark.sparkContext.master.startswith("local"):
@@ -57,4 +52,16 @@ def job_folder(spark: SparkSession, name: str) -> str:
         # temporary folder is the only place every task can reach.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
         root = checkpoint_root(spark)
+    return root
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one job run.
+
+    Jobs that write tables, checkpoints or stream state use this, so that
+    everything they leave lies on storage every executor can reach.  The
+    cluster names the folder in ``spark.checkpoint.dir``; a session without
+    one is a configuration error rather than a cue to use local disk.
+    """
+    root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
