@@ -36,7 +36,7 @@ def _clean_value(col: Column) -> Column:
     return finite(col) + F.lit(0.0)
 
 
-def _with_bucket(df: DataFrame, value_col: str, out: str, cuts: list[float]) -> DataFrame:
+def with_bucket(df: DataFrame, value_col: str, out: str, cuts: list[float]) -> DataFrame:
     """Add the index of the bucket holding ``value_col`` for sorted cut
     points: a monotone step function found by binary search in the JVM."""
     if not cuts:
@@ -66,7 +66,7 @@ def value_ranks(df: DataFrame, value: Column, by: Sequence[str] = (),
     counts = (df.select(*by, _clean_value(value).alias("_v"))
               .where(F.col("_v").isNotNull())
               .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    counts = _with_bucket(counts, "_v", "_b", cuts)
+    counts = with_bucket(counts, "_v", "_b", cuts)
     running = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_c").over(running))
     per_bucket = counts.groupBy(*by, "_b").agg(F.sum("_c").alias("_bt"))
