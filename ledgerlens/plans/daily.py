@@ -48,7 +48,7 @@ def daily_report_publish(spark: SparkSession, folder: str, out_dir: str | None =
     batches = read_table(spark, folder, "ledger_batches")
     reports = daily_reports(batches, ledger_company_lines(spark, folder))
     path = os.path.join(out_dir, "daily_totals")
-    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (reports.repartition("report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date").parquet(path))
     return spark.read.parquet(path).select(*DAILY_COLUMNS)
 
