@@ -194,3 +194,25 @@ SELECT line_id, ITNAME, PRICE_PER_UNIT, median_price, PRICE_PER_UNIT / median_pr
 FROM p JOIN m USING (ITNAME)
 WHERE PRICE_PER_UNIT > 0 AND (PRICE_PER_UNIT > 3 * median_price OR PRICE_PER_UNIT < median_price / 3)
 """
+
+
+def gst_rate_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill missing tax rates from the usual rate of the product, else of the
+    tariff code, learned from the lines that have one."""
+    from ..operators.learning import predict_rates, train_rate_model
+    from pyspark.sql import functions as F
+    lines = ledger_sales(read_table(spark, folder, "ledger_lines"))
+    model = train_rate_model(lines)
+    return predict_rates(model, lines.where(F.col("GST").isNull()))
+
+
+def company_classifier_unmatched(spark: SparkSession, folder: str, default: str = "Other") -> DataFrame:
+    """Predict the company of sales names the catalog does not know, from the
+    names it does know."""
+    from ..operators.learning import predict_companies, train_company_model
+    from ..operators.lookup import assign_company
+    from pyspark.sql import functions as F
+    sales = ledger_sales(read_table(spark, folder, "ledger_lines")).select("line_id", "ITNAME")
+    lines = assign_company(sales, lookup_table(spark, folder)).where(F.col("ITNAME").isNotNull())
+    model = train_company_model(lines.where(F.col("COMPANY") != default))
+    return predict_companies(model, lines.where(F.col("COMPANY") == default))
