@@ -133,6 +133,9 @@ def log_unreadable(catalog_lines: DataFrame, sample: int = 20) -> int:
 
 def readable_catalog(catalog_lines: DataFrame,
                      overrides: dict[str, str] | None = None) -> DataFrame:
-    """``read_catalog`` without the lines of unreadable files."""
-    bad = unreadable_catalog_files(catalog_lines).select(F.col("file_name").alias("SOURCE_FILE"))
-    return read_catalog(catalog_lines, overrides).join(bad, "SOURCE_FILE", "left_anti")
+    """``read_catalog`` of the files that can be read.
+
+    A file without a header line gives no rows by construction (its data
+    lines find no header), so no separate pass over the files is needed;
+    ``log_unreadable`` reports such files."""
+    return read_catalog(catalog_lines, overrides)
