@@ -71,8 +71,9 @@ def duplicate_batches(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """
     prints = lines.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(_line_hash("a")).alias("_h1"), F.sum(_line_hash("b")).alias("_h2"))
-    cand = (batches.select("batch_id", "file_name", "received_at")
-            .join(prints, "batch_id")
+    listed = batches.groupBy("batch_id").agg(F.min("file_name").alias("file_name"),
+                                             F.min("received_at").alias("received_at"))
+    cand = (listed.join(prints, "batch_id")
             .where(F.col("_n") > 0))
     cls = ["file_name", "_n", "_h1", "_h2"]
     first = cand.groupBy(*cls).agg(
@@ -143,8 +144,9 @@ def price_outliers(lines: DataFrame, min_lines: int = 5, factor: float = 3.0) ->
 
 
 def with_batch_info(lines: DataFrame, batches: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Attach batch columns to lines (batches are unique on batch_id)."""
-    dim = batches.select("batch_id", *cols)
+    """Attach batch columns to lines.  A batch listed twice is reduced to one
+    row first, so the line count never changes."""
+    dim = batches.groupBy("batch_id").agg(*[F.min(c).alias(c) for c in cols])
     return join_dimension(lines, dim, ["batch_id"], "left")
 
 
