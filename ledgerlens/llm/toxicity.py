@@ -170,6 +170,19 @@ def scored(docs: DataFrame, model: SentenceModel) -> DataFrame:
     return docs.withColumn("toxicity", score(F.col("text")))
 
 
+def clean(docs: DataFrame, model: SentenceModel, least: float = 0.5) -> DataFrame:
+    """The documents whose text is toxic with a probability below ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights))
+
+    @F.pandas_udf("boolean")
+    def passes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = SentenceModel(*shared.value)
+        for texts in batches:
+            yield pd.Series([own.document(t) < least for t in texts], dtype="bool")
+
+    return docs.where(passes(F.col("text")))
+
+
 def offending_sentences(docs: DataFrame, model: SentenceModel, least: float = 0.5) -> DataFrame:
     """The sentences that make documents toxic: ``doc_id, sentence, toxicity``."""
     shared = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights))
