@@ -12,7 +12,7 @@ Any storage that Spark can write to will do, and a task that fails leaves
 nothing behind.
 
 A null payload is empty.  The page with the smallest id keeps the payload; a
-null id is larger than any other.  Repeated pages revisit like any copy.  An
+null id is larger than any other.  Repeated rows of that page keep it too.  An
 empty table makes archives without records.  Pages with other columns are
 accepted; only ``page_id``, ``url`` and ``html`` are archived.
 """
@@ -162,12 +162,11 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
     the smallest id holds the payload, the others refer to it.
     """
     page = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    page = page.withColumn("digest", F.sha1("payload")).withColumn("row", F.monotonically_increasing_id())
-    smallest = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row"))
-    first = staged(page.where(F.length("payload") >= revisit_from).groupBy("digest").agg(smallest.alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1"), "first-payloads").select("digest", F.col("first.page_id").alias("holder"), F.col("first.row").alias("held"))
+    page = page.withColumn("digest", F.sha1("payload"))
+    first = staged(page.where(F.length("payload") >= revisit_from).groupBy("digest").agg(F.min("page_id").alias("holder"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1 AND holder IS NOT NULL").select("digest", "holder"), "first-payloads")
     # Only repeated payloads are in ``first``; a hot one is split by adaptive execution.
-    page = page.join(first, "digest", "left").withColumn("refers_to", F.expr("CASE WHEN held <> row THEN holder END"))
+    page = page.join(first, "digest", "left").withColumn("refers_to", F.expr("CASE WHEN NOT page_id <=> holder THEN holder END"))
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (record(r["page_id"], r["url"], r["payload"], payload_digest(r["payload"]), r["refers_to"])
