@@ -100,7 +100,8 @@ def scored(docs: DataFrame, good_ids: DataFrame, vocabulary: int = 1024) -> Data
     and repeats do no harm.
     """
     good = good_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True))
-    marked = staged(docs.select("doc_id", "text").join(good, "doc_id", "left"), "marked-documents")
+    # Texts are dealt by id once, whatever the number of target documents.
+    marked = staged(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"), "marked-documents")
     top = word_counts(marked).where("in_target > 0").orderBy(F.desc("in_target"), "word").limit(vocabulary - 1).collect()
     number = {r.word: i for i, r in enumerate(top, 1)}
     size = len(number) + 1
