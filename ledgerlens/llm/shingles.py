@@ -155,7 +155,7 @@ def frequent_shingles(docs: DataFrame, total: int) -> tuple[np.ndarray, np.ndarr
         for _, text in texts(batches):
             held.append(shingles(text))
             size += len(held[-1])
-            if size > 1 << 22:
+            if size > 1 << 20:
                 yield from in_batches(runs(), kinds)
                 held, size = [], 0
         if size:

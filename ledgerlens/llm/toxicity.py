@@ -36,6 +36,8 @@ SENTENCE = re.compile(r"[\n\r]+|(?<=[.!?。！？])\s+")
 EDGES = ".,;:!?\"'()[]{}<>*_-…«»“”‘’¿¡"
 
 
+#: Most features counted at a time while the vocabulary is chosen.
+MOST_FEATURES = 400_000
 #: Lengths of the word beginnings that serve as stems.
 STEMS = (4, 5, 6)
 
@@ -96,23 +98,26 @@ def fit(texts: list[str | None], toxic: list[int], min_documents: int = 4, round
     y = np.asarray(toxic, dtype=float)
     if not len(y) or y.min() == y.max():
         return SentenceModel()
-    bags = [[{w.strip(EDGES) for w in s.lower().split()} - {""} for s in SENTENCE.split(t or "")] for t in texts]
+    words = lambda text: {w.strip(EDGES) for w in text.lower().split()} - {""}
     spread, bad = Counter(), Counter()
-    for bag, label in zip(bags, y, strict=True):
-        own = {f for w in set().union(*bag) for f in features(w)}
+    for text, label in zip(texts, y, strict=True):
+        own = {f for w in words(text or "") for f in features(w)}
         spread.update(own)
         if label:
             bad.update(own)
+        if len(spread) > MOST_FEATURES:  # those seen once so far are almost all noise
+            spread = Counter({f: n for f, n in spread.items() if n > 1})
+            bad = Counter({f: n for f, n in bad.items() if f in spread})
     share = y.mean()
     number = {}
     for f, n in spread.items():
         if n >= min_documents and abs(bad[f] - n * share) > telling * np.sqrt(n * share * (1 - share)):
             number[f] = len(number)
     doc_of, word, sentence = [], [], []
-    for d, bag in enumerate(bags):
+    for d, text in enumerate(texts):
         doc_of.append(d)  # the empty sentence that every document has
-        for s in bag:
-            known = [number[f] for w in s for f in features(w) if f in number]
+        for s in SENTENCE.split(text or ""):
+            known = [number[f] for w in words(s) for f in features(w) if f in number]
             if known:
                 word += known
                 sentence += [len(doc_of)] * len(known)
