@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive, so that a long cell needs no backtracking stack.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _unquote(cell: Column) -> Column:

@@ -24,10 +24,6 @@ log = logging.getLogger(__name__)
 PRODUCT_HEADER = "Product Name"
 # File-name endings removed to get the company label, in this order.
 COMPANY_SUFFIXES = ["_Products.csv", "_Product_Names.csv"]
-# Labels the original catalog folder maps to nicer names; pass them as
-# ``overrides`` where that folder is used.
-KNOWN_LABEL_OVERRIDES = {"BestAgrolife": "Best Agrolife",
-                         "NovaAgriScience": "Nova Agri Science"}
 
 
 def is_catalog_file(file_name: Column) -> Column:

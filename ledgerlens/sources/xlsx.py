@@ -13,6 +13,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -70,7 +71,8 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
             sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iter(f"{_MAIN}si")]
         sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, OSError) as exc:
+    except (zipfile.BadZipFile, zlib.error, KeyError, ElementTree.ParseError, OSError, EOFError,
+            NotImplementedError, RuntimeError, ValueError) as exc:
         raise UnreadableWorkbook(str(exc)) from exc
     rows: list[list[str | None]] = []
     for row in sheet.iter(f"{_MAIN}row"):

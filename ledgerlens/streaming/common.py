@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet``
-    and any later ``<table>*.parquet`` arrivals)."""
+    """Stream the Parquet files of ``table`` in ``folder``: ``<table>.parquet``, a
+    file or a folder of part files, and any later ``<table>*.parquet``."""
     schema = spark.read.parquet(os.path.join(folder, f"{table}.parquet")).schema
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .parquet(folder))
+            .parquet(os.path.join(folder, f"{table}*.parquet")))
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -29,8 +28,6 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 def earlier_epochs(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
     """Rows written by micro-batches before ``epoch_id``; None before the
     first write."""
-    if not os.path.exists(path) and "://" not in path:
-        return None
     try:
         df = spark.read.parquet(path)
     except Exception as exc:  # an empty or not yet created table

@@ -198,16 +198,8 @@ def stream_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
         F.sum("lines").alias("lines"), F.sum("revenue").cast("double").alias("revenue"))
 
 
-# Output folder of the payload stream job per (session, input folder): a
-# later call resumes the same job from its checkpoint instead of starting
-# another one.
-_JOBS: dict[tuple[int, str], str] = {}
-
-
 def _job_output(spark: SparkSession, folder: str) -> str:
-    key = (id(spark), os.path.abspath(folder))
-    _JOBS[key] = run_payload_stream(spark, folder, out_dir=_JOBS.get(key))
-    return _JOBS[key]
+    return run_payload_stream(spark, folder)
 
 
 def payload_stream_reports(spark: SparkSession, folder: str) -> DataFrame:
