@@ -7,12 +7,14 @@ treated as missing, and results that leave the finite range become NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# Exact accumulation type: a double converts to it without visible loss and
-# a sum of many amounts stays far below its limit.
+# Values below the limit are added up exactly: the type holds every digit of a
+# double and has room for a hundred million values next to the limit.
 EXACT = "decimal(38,18)"
+EXACT_LIMIT = 1e12
+MAX_LONG = 2**63 - 1
 
 
 def finite(col: Column) -> Column:
@@ -40,21 +42,56 @@ def total_with_tax(amount: Column, rate: Column) -> Column:
     return finite(finite(amount) + tax_amount(amount, rate))
 
 
-def exact(col: Column) -> Column:
-    """The value in the exact accumulation type."""
-    return col.cast(EXACT)
+def exact_sum(col: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of the finite values as a struct; 0 when there are none.
 
+    Values below ``EXACT_LIMIT`` add up in a decimal type, so their sum does not
+    depend on row order; larger ones, for which that type has no room, add up
+    as doubles in the second field.  Read it with ``sum_value``,
+    ``sum_rounded``, ``sum_truncated`` or ``mean_rounded``.
+    """
+    value = finite(col)
+    large = F.abs(value) >= EXACT_LIMIT
+    return _sum_parts(F.when(~large, value).cast(EXACT), F.when(large, value), over)
 
-def exact_sum(col: Column) -> Column:
-    """Order-independent sum of the non-null values; 0 when there are none."""
-    return F.coalesce(F.sum(exact(col)), F.lit(0).cast(EXACT))
 
+def merged_sum(total: Column) -> Column:
+    """Sum of sums made by ``exact_sum``."""
+    return _sum_parts(total["exact"], total["large"], None)
 
-def round2(col: Column) -> Column:
-    """Round half to even to two places (the value should be exact)."""
-    return F.bround(col, 2)
 
+def _sum_parts(small: Column, large: Column, over: WindowSpec | None) -> Column:
+    sums = [F.sum(small), F.sum(large)]
+    if over is not None:
+        sums = [s.over(over) for s in sums]
+    return F.struct(F.coalesce(sums[0], F.lit(0)).cast(EXACT).alias("exact"),
+                    F.coalesce(sums[1], F.lit(0.0)).alias("large"))
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean from an exact total and a count; NULL when the count is 0."""
-    return F.try_divide(total, count.cast("decimal(20,0)"))
+
+def sum_value(total: Column) -> Column:
+    """The sum as a double."""
+    return total["exact"].cast("double") + total["large"]
+
+
+def sum_rounded(total: Column) -> Column:
+    """The sum rounded half to even to two places."""
+    return F.when(total["large"] == 0, F.bround(total["exact"], 2).cast("double")).otherwise(
+        F.bround(sum_value(total), 2))
+
+
+def sum_truncated(total: Column) -> Column:
+    """The sum truncated toward zero as a bigint; a sum outside the range of
+    bigint gives its nearest end."""
+    value = sum_value(total)
+    return (F.when(value >= float(MAX_LONG), F.lit(MAX_LONG))
+            .when(value <= -float(MAX_LONG), F.lit(-MAX_LONG - 1))
+            .when(total["large"] == 0, total["exact"].cast("bigint"))
+            .otherwise(value.cast("bigint")))
+
+
+def mean_rounded(total: Column, count: Column) -> Column:
+    """Mean of ``count`` summed values, rounded half to even to two places;
+    NULL when there are none."""
+    exact = F.try_divide(total["exact"], count.cast("decimal(20,0)"))
+    return F.when(total["large"] == 0, F.bround(exact, 2).cast("double")).otherwise(
+        F.bround(F.try_divide(sum_value(total), count), 2))

@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_sum
+from ..functions.numeric import exact_sum, sum_value
 from ..functions.text import ANY_WHITESPACE, name_key
 from .joins import join_dimension
-from .lookup import DEFAULT_COMPANY, latest_file_per_company
+from .lookup import DEFAULT_COMPANY
 from .ranking import exact_quantile_values
+from .stages import staged
 
 
 def _sums(cols: dict[str, str]) -> list[Column]:
     """Exact, unrounded sums (0 when no value) as doubles."""
-    return [exact_sum(F.col(src)).cast("double").alias(dst) for src, dst in cols.items()]
+    return [sum_value(exact_sum(F.col(src))).alias(dst) for src, dst in cols.items()]
 
 
 def unmatched_products(lines: DataFrame, default: str = DEFAULT_COMPANY) -> DataFrame:
@@ -135,7 +136,7 @@ def price_outliers(lines: DataFrame, min_lines: int = 5, factor: float = 3.0) ->
     mids = exact_quantile_values(priced, F.col("PRICE_PER_UNIT"), positions, by=["ITNAME"])
     medians = mids.where(F.col("_n") >= min_lines).select(
         "ITNAME", ((F.col("_lo") + F.col("_hi")) / 2).alias("median_price"))
-    joined = join_dimension(priced, medians, ["ITNAME"], "inner")
+    joined = join_dimension(priced, staged(medians, "median_prices"), ["ITNAME"], "inner")
     far = ((F.col("PRICE_PER_UNIT") > F.lit(factor) * F.col("median_price"))
            | (F.col("PRICE_PER_UNIT") < F.col("median_price") / F.lit(factor)))
     return joined.where(far).select(
@@ -168,7 +169,7 @@ def store_company_summary(lines: DataFrame, batches: DataFrame) -> DataFrame:
 def late_batches(batches: DataFrame, threshold_hours: int = 48) -> DataFrame:
     """Batches received more than ``threshold_hours`` after the start of
     their business day (UTC)."""
-    start = F.unix_micros(F.col("business_date").cast("timestamp"))
+    start = F.unix_date("business_date") * F.lit(86_400_000_000)
     hours = F.floor((F.unix_micros("received_at") - start) / F.lit(3_600_000_000)).cast("bigint")
     out = batches.where(F.col("business_date").isNotNull()).withColumn("delay_hours", hours)
     return out.where(F.col("delay_hours") > threshold_hours).select(
@@ -177,8 +178,7 @@ def late_batches(batches: DataFrame, threshold_hours: int = 48) -> DataFrame:
 
 def catalog_collisions(catalog: DataFrame, lookup: DataFrame) -> DataFrame:
     """Products listed by two or more companies and the company kept."""
-    kept = latest_file_per_company(catalog)
-    multi = kept.groupBy("PRODUCT").agg(F.array_sort(F.collect_set("COMPANY")).alias("companies"))
+    multi = catalog.groupBy("PRODUCT").agg(F.array_sort(F.collect_set("COMPANY")).alias("companies"))
     multi = multi.where(F.size("companies") >= 2)
     return multi.join(lookup.select("PRODUCT", F.col("COMPANY").alias("winner")), "PRODUCT")
 
@@ -193,7 +193,7 @@ def company_overlap_groups(catalog: DataFrame) -> DataFrame:
     labels are checkpointed, so every round starts from stored data rather
     than from a lineage that grows with the rounds.
     """
-    kept = latest_file_per_company(catalog).select("PRODUCT", "COMPANY").distinct()
+    kept = catalog.select("PRODUCT", "COMPANY").distinct()
     hub = kept.groupBy("PRODUCT").agg(F.min("COMPANY").alias("_hub"), F.count(F.lit(1)).alias("_k"))
     edges = (kept.join(hub.where(F.col("_k") >= 2), "PRODUCT")
              .where(F.col("COMPANY") != F.col("_hub"))

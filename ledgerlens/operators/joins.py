@@ -29,7 +29,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: st
     """Join ``fact`` to ``dim`` (unique on ``keys``) without skew.
 
     ``how`` is ``left`` or ``inner``; the fact row count is unchanged by a
-    left join.  ``salt_columns`` choose the fact columns hashed for the salt
+    left join.  The dimension is read twice, to count and to join it, so pass
+    a written table when it is costly to compute.  ``salt_columns`` choose the fact columns hashed for the salt
     (all columns by default).
     """
     keys = list(keys)

@@ -10,24 +10,14 @@ from .joins import MAX_BROADCAST_ROWS, join_dimension
 DEFAULT_COMPANY = "Other"
 
 
-def latest_file_per_company(catalog: DataFrame) -> DataFrame:
-    """Rows of the long catalog from each company's greatest SOURCE_FILE.
-
-    When several files give one company label, the last one in name order
-    replaces the others.
-    """
-    latest = catalog.groupBy("COMPANY").agg(F.max("SOURCE_FILE").alias("SOURCE_FILE"))
-    return catalog.join(latest, ["COMPANY", "SOURCE_FILE"], "left_semi")
-
-
 def product_lookup(catalog: DataFrame) -> DataFrame:
-    """One row per distinct PRODUCT: ``PRODUCT, COMPANY, SOURCE_FILE``.
+    """One row per distinct PRODUCT of the current catalog: ``PRODUCT, COMPANY,
+    SOURCE_FILE``.
 
     A product listed by several companies goes to the greatest SOURCE_FILE
     (binary string order), so every sale is counted once.
     """
-    kept = latest_file_per_company(catalog)
-    best = kept.groupBy("PRODUCT").agg(F.max(F.struct("SOURCE_FILE", "COMPANY")).alias("_w"))
+    best = catalog.groupBy("PRODUCT").agg(F.max(F.struct("SOURCE_FILE", "COMPANY")).alias("_w"))
     return best.select("PRODUCT", F.col("_w.COMPANY").alias("COMPANY"),
                        F.col("_w.SOURCE_FILE").alias("SOURCE_FILE"))
 

@@ -61,19 +61,19 @@ def kpi_cards(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def top_performers(best_revenue: DataFrame, best_quantity: DataFrame,
-                   best_company: DataFrame) -> DataFrame:
+                   best_company: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Three rows: best line by revenue, best line by quantity and the top
     company by revenue, as ``position, category, name, company, value,
     share``."""
     r = best_revenue.select(
-        F.lit(1).alias("position"), F.lit("Best Product by Revenue").alias("category"),
+        *by, F.lit(1).alias("position"), F.lit("Best Product by Revenue").alias("category"),
         F.col("ITNAME").alias("name"), F.col("COMPANY").alias("company"),
         format_money(F.col("TAXBLEAMT"), 2).alias("value"), F.lit(None).cast("string").alias("share"))
     q = best_quantity.select(
-        F.lit(2), F.lit("Best Product by Quantity"), F.col("ITNAME"), F.col("COMPANY"),
+        *by, F.lit(2), F.lit("Best Product by Quantity"), F.col("ITNAME"), F.col("COMPANY"),
         format_grouped(truncate_quantity(F.col("QTY"))), F.lit(None).cast("string"))
     c = best_company.select(
-        F.lit(3), F.lit("Top Company by Revenue"), F.col("COMPANY"), F.lit(None).cast("string"),
+        *by, F.lit(3), F.lit("Top Company by Revenue"), F.col("COMPANY"), F.lit(None).cast("string"),
         format_money(F.col("Total_Revenue"), 2), format_percent(F.col("Market_Share_Pct")))
     return r.unionAll(q).unionAll(c)
 
@@ -106,11 +106,9 @@ def company_table(top: DataFrame, ranking: str, by: Sequence[str] = ()) -> DataF
 def report_metadata(spark, as_of) -> DataFrame:
     """Report title, author, subject, creation time, the 'Generated on'
     stamp and the file name ``Sales_Analysis_YYYY_MM_DD`` for ``as_of``."""
-    ts = F.lit(as_of).cast("timestamp")
     return spark.range(1).select(
         F.lit(REPORT_TITLE).alias("title"), F.lit(REPORT_AUTHOR).alias("author"),
-        F.lit(REPORT_SUBJECT).alias("subject"), ts.alias("created_at"),
-        F.concat(F.lit("Generated on "),
-                 F.date_format(ts, "MMMM dd, yyyy 'at' HH:mm:ss")).alias("generated_on"),
-        F.concat(F.lit("Sales_Analysis_"), F.date_format(ts, "yyyy_MM_dd")).alias("report_name"),
-        F.to_date(ts).alias("report_date"))
+        F.lit(REPORT_SUBJECT).alias("subject"), F.lit(as_of).cast("timestamp").alias("created_at"),
+        F.lit(f"Generated on {as_of:%B %d, %Y at %H:%M:%S}").alias("generated_on"),
+        F.lit(f"Sales_Analysis_{as_of:%Y_%m_%d}").alias("report_name"),
+        F.lit(f"{as_of:%Y-%m-%d}").cast("date").alias("report_date"))

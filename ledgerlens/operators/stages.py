@@ -1,10 +1,12 @@
-"""Stage boundaries for expensive per-row expressions."""
+"""Stage boundaries: where expensive work is done once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import job_folder
+
 
 def settle(df: DataFrame) -> DataFrame:
     """Evaluate the columns once, here.
@@ -15,3 +17,14 @@ def settle(df: DataFrame) -> DataFrame:
     per input row is a boundary the optimizer does not push through.
     """
     return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared storage and read it back.
+
+    What follows starts from the written copy: it is computed once however
+    often it is used, and a lost executor costs a reread.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_mean, exact_sum, round2
+from ..functions.numeric import exact_sum, mean_rounded, sum_rounded, sum_truncated, sum_value
 
 SUMMARY_COLUMNS = ["COMPANY", "Product_Count", "Total_Quantity", "Avg_Quantity", "Total_Revenue",
                    "Avg_Revenue", "Total_GST", "Total_With_GST", "Avg_Price_Per_Unit",
@@ -22,10 +22,6 @@ TOTALS_COLUMNS = ["total_rows", "total_revenue", "total_quantity", "total_gst",
                   "total_companies"]
 
 
-def _as_double(col):
-    return col.cast("double")
-
-
 def company_summary(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per company (per group): count, totals, means and share.
 
@@ -45,13 +41,13 @@ def company_summary(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     out = agg.select(
         *by, "COMPANY", "Product_Count",
-        _as_double(round2(F.col("_q"))).alias("Total_Quantity"),
-        _as_double(round2(exact_mean(F.col("_q"), F.col("_nq")))).alias("Avg_Quantity"),
-        _as_double(round2(F.col("_r"))).alias("Total_Revenue"),
-        _as_double(round2(exact_mean(F.col("_r"), F.col("_nr")))).alias("Avg_Revenue"),
-        _as_double(round2(F.col("_g"))).alias("Total_GST"),
-        _as_double(round2(F.col("_t"))).alias("Total_With_GST"),
-        _as_double(round2(exact_mean(F.col("_p"), F.col("_np")))).alias("Avg_Price_Per_Unit"),
+        sum_rounded(F.col("_q")).alias("Total_Quantity"),
+        mean_rounded(F.col("_q"), F.col("_nq")).alias("Avg_Quantity"),
+        sum_rounded(F.col("_r")).alias("Total_Revenue"),
+        mean_rounded(F.col("_r"), F.col("_nr")).alias("Avg_Revenue"),
+        sum_rounded(F.col("_g")).alias("Total_GST"),
+        sum_rounded(F.col("_t")).alias("Total_With_GST"),
+        mean_rounded(F.col("_p"), F.col("_np")).alias("Avg_Price_Per_Unit"),
     )
     return with_market_share(out, by)
 
@@ -61,8 +57,8 @@ def with_market_share(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rounded revenues of its group, times 100, rounded half to even; NULL when
     that sum is 0.  The summary has one row per company, so the group total
     is a window over a small table."""
-    total = F.sum(F.col("Total_Revenue").cast("decimal(38,2)")).over(Window.partitionBy(*by))
-    share = F.try_divide(F.col("Total_Revenue") * F.lit(100.0), total.cast("double"))
+    total = exact_sum(F.col("Total_Revenue"), Window.partitionBy(*by))
+    share = F.try_divide(F.col("Total_Revenue") * F.lit(100.0), sum_value(total))
     return summary.withColumn("Market_Share_Pct", F.bround(share, 2))
 
 
@@ -80,10 +76,10 @@ def summary_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     agg = lines.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_rows"),
-        _as_double(exact_sum(F.col("TAXBLEAMT"))).alias("total_revenue"),
-        exact_sum(F.col("QTY")).cast("bigint").alias("total_quantity"),
-        _as_double(exact_sum(F.col("GST_AMOUNT"))).alias("total_gst"),
-        _as_double(exact_sum(F.col("TOTAL_WITH_GST"))).alias("grand_total"),
+        sum_value(exact_sum(F.col("TAXBLEAMT"))).alias("total_revenue"),
+        sum_truncated(exact_sum(F.col("QTY"))).alias("total_quantity"),
+        sum_value(exact_sum(F.col("GST_AMOUNT"))).alias("total_gst"),
+        sum_value(exact_sum(F.col("TOTAL_WITH_GST"))).alias("grand_total"),
         F.count_distinct(F.col("COMPANY")).alias("total_companies"),
     )
     return agg.select(*by, *TOTALS_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analysis as an
 from ..operators import summary as sm
+from ..operators.lookup import product_lookup
 from ..session import ensure_checkpoint_dir
 from ..sources import catalog as cat
 from ..sources.tables import ledger_sales, read_table
@@ -72,15 +73,13 @@ def late_batches(spark: SparkSession, folder: str, threshold_hours: int = 48) ->
 
 
 def catalog_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    lines = catalog_lines(spark, folder)
-    catalog = cat.readable_catalog(lines)
-    from ..operators.lookup import product_lookup
+    catalog = cat.current_catalog(catalog_lines(spark, folder))
     return an.catalog_collisions(catalog, product_lookup(catalog))
 
 
 def company_overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return an.company_overlap_groups(cat.readable_catalog(catalog_lines(spark, folder)))
+    return an.company_overlap_groups(cat.current_catalog(catalog_lines(spark, folder)))
 
 
 def all_sources_company_summary(spark: SparkSession, folder: str) -> DataFrame:

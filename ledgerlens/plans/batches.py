@@ -12,21 +12,21 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_sum
+from ..functions.numeric import exact_sum, sum_value
 from ..operators import report as rp
 from ..operators import summary as sm
 from ..session import job_folder
 from ..sources.tables import ledger_sales, read_table
 from .catalog_sql import WITH_SALES
-from .ledger import ledger_company_lines, publish_report, with_ranks_and_score
+from .ledger import ledger_company_lines, publish_report, top_companies, top_lines, with_ranks_and_score
 
 BY = ["batch_id"]
-# Output folders are split by a hash of batch_id rather than by batch_id
-# itself: one folder per batch would mean millions of tiny files.
-BATCH_BUCKETS = 32
+# Output folders hold this many consecutive batch ids: a batch is found without
+# reading other folders, and small batches do not make a folder each.
+BATCHES_PER_FOLDER = 1000
 
 
 def batch_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,27 +40,13 @@ def batch_line_metrics(spark: SparkSession, folder: str) -> DataFrame:
         "line_id", "batch_id", "REVENUE_PERCENTILE", "QTY_PERCENTILE", "PERFORMANCE_SCORE")
 
 
-def _top_lines(lines: DataFrame) -> DataFrame:
-    cols = ["batch_id", "ranking", "position", "line_id", "ITNAME", "COMPANY", "QTY", "TAXBLEAMT",
-            "GST_AMOUNT", "TOTAL_WITH_GST"]
-    rev = rp.top_lines(lines, "TAXBLEAMT", rp.TOP_K, BY, "row_no").withColumn("ranking", F.lit("revenue"))
-    qty = rp.top_lines(lines, "QTY", rp.TOP_K, BY, "row_no").withColumn("ranking", F.lit("quantity"))
-    return rev.select(*cols).unionByName(qty.select(*cols))
-
-
 def batch_top_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _top_lines(ledger_company_lines(spark, folder))
-
-
-def _top_companies(summary: DataFrame) -> DataFrame:
-    cols = ["batch_id", "ranking", "position", *rp.COMPANY_TABLE_COLUMNS]
-    rev = rp.top_companies_by_revenue(summary, rp.TOP_K, BY).withColumn("ranking", F.lit("revenue"))
-    qty = rp.top_companies_by_quantity(summary, rp.TOP_K, BY).withColumn("ranking", F.lit("quantity"))
-    return rev.select(*cols).unionByName(qty.select(*cols))
+    return top_lines(ledger_company_lines(spark, folder), BY, "row_no").select(
+        "batch_id", "ranking", "position", "line_id", *rp.LINE_COLUMNS)
 
 
 def batch_top_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return _top_companies(sm.company_summary(ledger_company_lines(spark, folder), BY))
+    return top_companies(sm.company_summary(ledger_company_lines(spark, folder), BY), BY)
 
 
 def batch_match_rate(spark: SparkSession, folder: str, default: str = "Other") -> DataFrame:
@@ -75,28 +61,27 @@ def batch_match_rate(spark: SparkSession, folder: str, default: str = "Other") -
     return agg.select(
         "batch_id", "lines", "matched_lines",
         (F.col("matched_lines") / F.col("lines")).alias("match_rate"),
-        F.try_divide(F.col("_mr").cast("double"), F.col("_r").cast("double")).alias("matched_revenue_share"))
+        F.try_divide(sum_value(F.col("_mr")), sum_value(F.col("_r"))).alias("matched_revenue_share"))
+
+
+def batch_folder(batch_id: Column) -> Column:
+    """The ``batch_folder`` partition that holds a batch's report."""
+    return F.floor(batch_id / F.lit(BATCHES_PER_FOLDER)).cast("bigint")
 
 
 def batch_reports(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """The report of every batch, written partitioned by a hash of batch_id.
+    """The report of every batch, written partitioned by ranges of batch_id.
 
-    Writes per-batch company summaries, totals, KPI cards, top-15 line and
-    company tables, then returns the company summaries read back.
+    Writes per-batch company summaries, totals, KPI cards, top performers and
+    top-15 line and company tables, then returns the company summaries read
+    back.
     """
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     out_dir = out_dir or job_folder(spark, "batch_reports")
-    bucket = F.pmod(F.xxhash64("batch_id"), F.lit(BATCH_BUCKETS)).cast("int")
-    lines = ledger_company_lines(spark, folder).withColumn("batch_bucket", bucket)
-    extra = {"top_lines": lambda w: _top_lines(w).withColumn("batch_bucket", bucket),
-             "top_companies": lambda w: _top_companies(sm.company_summary(w, BY)).withColumn(
-                 "batch_bucket", bucket)}
-    paths = publish_report(spark, lines, out_dir, as_of, by=BY + ["batch_bucket"], order_key="row_no",
-                           with_ranks=False, partition_by=["batch_bucket"], extra=extra)
-    written = spark.read.parquet(paths["company_summary"])
-    report_date = as_of.date() if hasattr(as_of, "date") else as_of
-    written = written.where(F.col("report_date") == F.lit(report_date).cast("date"))
-    return written.select(*BY, *sm.SUMMARY_COLUMNS, "position")
+    lines = ledger_company_lines(spark, folder).withColumn("batch_folder", batch_folder(F.col("batch_id")))
+    tables = publish_report(spark, lines, out_dir, as_of, by=[*BY, "batch_folder"], order_key="row_no",
+                            with_ranks=False, spread_by="batch_folder")
+    return tables["company_summary"].select(*BY, *sm.SUMMARY_COLUMNS, "position")
 
 
 BATCH_TOTALS_SQL = WITH_SALES + r"""

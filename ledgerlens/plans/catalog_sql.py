@@ -39,7 +39,8 @@ catalog_long AS (
   FROM catalog_clean WHERE length(PRODUCT) > 0),
 catalog_latest AS (
   SELECT c.* FROM catalog_long c
-  JOIN (SELECT COMPANY, max(SOURCE_FILE) AS SOURCE_FILE FROM catalog_long GROUP BY COMPANY) m
+  JOIN (SELECT replace(replace(replace(file_name, '_Products.csv', ''), '_Product_Names.csv', ''), '_', ' ') AS COMPANY,
+               max(file_name) AS SOURCE_FILE FROM catalog_headers GROUP BY 1) m
   USING (COMPANY, SOURCE_FILE)),
 catalog_lookup AS (
   SELECT PRODUCT, arg_max(COMPANY, SOURCE_FILE) AS COMPANY, max(SOURCE_FILE) AS SOURCE_FILE

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_date
 from ..operators import summary as sm
 from ..session import job_folder
 from ..sources.tables import read_table
@@ -25,7 +26,7 @@ DAILY_COLUMNS = ["report_date", "batch_id", "file_name", *sm.TOTALS_COLUMNS]
 
 
 def latest_batch_per_day(batches: DataFrame) -> DataFrame:
-    dated = batches.withColumn("report_date", F.to_date("received_at"))
+    dated = batches.withColumn("report_date", utc_date(F.col("received_at")))
     best = dated.groupBy("report_date").agg(F.max(F.struct("received_at", "batch_id", "file_name")).alias("_b"))
     return best.select("report_date", F.col("_b.batch_id").alias("batch_id"), F.col("_b.file_name").alias("file_name"))
 

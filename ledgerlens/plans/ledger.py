@@ -15,11 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import exact_sum, sum_value
 from ..operators import lookup as lk
 from ..operators import metrics as mt
 from ..operators import ranking as rk
 from ..operators import report as rp
 from ..operators import summary as sm
+from ..operators.stages import staged
 from ..session import job_folder
 from ..sources import catalog as cat
 from ..sources.tables import ledger_sales, read_table
@@ -32,12 +34,10 @@ def catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_lines")
 
 
-def lookup_table(spark: SparkSession, folder: str, log_unreadable: bool = False) -> DataFrame:
-    """The product-to-company lookup of the folder's catalog."""
-    lines = catalog_lines(spark, folder)
-    if log_unreadable:
-        cat.log_unreadable(lines)
-    return lk.product_lookup(cat.readable_catalog(lines))
+def lookup_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The product-to-company lookup of the folder's catalog, written once to
+    shared storage and read from there by every join."""
+    return staged(lk.product_lookup(cat.current_catalog(catalog_lines(spark, folder))), "catalog_lookup")
 
 
 def company_lines(sales: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -61,16 +61,14 @@ def with_ranks_and_score(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def catalog_lookup_build(spark: SparkSession, folder: str) -> DataFrame:
     """One company per product, from the raw catalog lines."""
-    return lookup_table(spark, folder, log_unreadable=True).select("PRODUCT", "COMPANY", "SOURCE_FILE")
-
-
-def write_lookup(lookup: DataFrame, path: str) -> None:
-    """Persist the lookup table (Parquet, replaced on rerun)."""
-    lookup.write.mode("overwrite").parquet(path)
+    cat.log_unreadable(catalog_lines(spark, folder))
+    return lookup_table(spark, folder).select("PRODUCT", "COMPANY", "SOURCE_FILE")
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.readable_catalog(catalog_lines(spark, folder))
+    lines = catalog_lines(spark, folder)
+    cat.log_unreadable(lines)
+    return cat.read_catalog(lines)
 
 
 def company_from_filename(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,11 +164,11 @@ def company_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     """Companies by revenue with the running revenue and its share of all
     revenue (the window runs over the small company table)."""
     ranked = sm.companies_by_revenue(_summary(spark, folder))
-    revenue = F.col("Total_Revenue").cast("decimal(38,2)")
-    upto = F.sum(revenue).over(Window.orderBy("position").rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum(revenue).over(Window.partitionBy())
+    revenue = F.col("Total_Revenue")
+    upto = exact_sum(revenue, Window.orderBy("position").rowsBetween(Window.unboundedPreceding, 0))
+    total = exact_sum(revenue, Window.partitionBy())
     out = ranked.select("position", "COMPANY", "Total_Revenue",
-                        upto.cast("double").alias("cum_revenue"), total.cast("double").alias("_total"))
+                        sum_value(upto).alias("cum_revenue"), sum_value(total).alias("_total"))
     return out.select("position", "COMPANY", "Total_Revenue", "cum_revenue",
                       F.try_divide(F.col("cum_revenue") * F.lit(100.0), F.col("_total")).alias("cum_share_pct"))
 
@@ -238,87 +236,113 @@ def company_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ whole report
 
-def report_tables(spark: SparkSession, lines: DataFrame, as_of, by: Sequence[str] = (),
-                  order_key: str = "line_id") -> dict[str, DataFrame]:
-    """Every table of the report, except the enriched lines, for lines that
-    already carry COMPANY and the per-line amounts.  With ``by`` each group
-    is its own ledger."""
-    by = list(by)
-    summary = sm.company_summary(lines, by)
-    totals = sm.summary_totals(lines, by)
-    top_rev = rp.top_lines(lines, "TAXBLEAMT", rp.TOP_K, by, order_key)
-    top_qty = rp.top_lines(lines, "QTY", rp.TOP_K, by, order_key)
-    top_co_rev = rp.top_companies_by_revenue(summary, rp.TOP_K, by)
-    top_co_qty = rp.top_companies_by_quantity(summary, rp.TOP_K, by)
-    return {
-        "company_summary": sm.companies_by_revenue(summary, by),
-        "totals": totals,
-        "kpi_cards": rp.kpi_cards(totals, by),
-        "product_tables": rp.product_table(top_rev, "revenue", by).unionByName(
-            rp.product_table(top_qty, "quantity", by)),
-        "company_tables": rp.company_table(top_co_rev, "revenue", by).unionByName(
-            rp.company_table(top_co_qty, "quantity", by)),
-    }
-
-
-def _write(df: DataFrame, path: str, report_date, partition_by: Sequence[str] = ()) -> None:
-    df = df.withColumn("report_date", F.lit(report_date).cast("date"))
-    if partition_by:
-        df = df.repartition(*partition_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date", *partition_by).parquet(path))
-
-
-def _read_partition(spark: SparkSession, path: str, report_date) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.where(F.col("report_date") == F.lit(report_date).cast("date")).drop("report_date")
+def top_lines(lines: DataFrame, by: Sequence[str] = (), order_key: str = "line_id") -> DataFrame:
+    """The top lines by revenue and by quantity, told apart by ``ranking``."""
+    ids = [c for c in ("line_id", order_key) if c in lines.columns]
+    columns = dict.fromkeys([*by, "ranking", "position", *ids, *rp.LINE_COLUMNS])
+    revenue = rp.top_lines(lines, "TAXBLEAMT", rp.TOP_K, by, order_key).withColumn("ranking", F.lit("revenue"))
+    quantity = rp.top_lines(lines, "QTY", rp.TOP_K, by, order_key).withColumn("ranking", F.lit("quantity"))
+    return revenue.select(*columns).unionByName(quantity.select(*columns))
+
+
+def top_companies(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The top companies by revenue and by quantity, told apart by ``ranking``."""
+    columns = [*by, "ranking", "position", *rp.COMPANY_TABLE_COLUMNS]
+    revenue = rp.top_companies_by_revenue(summary, rp.TOP_K, by).withColumn("ranking", F.lit("revenue"))
+    quantity = rp.top_companies_by_quantity(summary, rp.TOP_K, by).withColumn("ranking", F.lit("quantity"))
+    return revenue.select(*columns).unionByName(quantity.select(*columns))
+
+
+def publish_table(df: DataFrame, path: str, parts: dict, spread_by: str | None = None) -> DataFrame:
+    """Write ``df`` to the partition of ``path`` that ``parts`` names and read
+    it back.
+
+    Partition overwrite is dynamic: only the partitions written are replaced.
+    ``spread_by`` names one more partition column; its rows are dealt over
+    tasks by size, so a large value is shared and small ones are combined.
+    """
+    keys = list(parts)
+    df = df.drop(*keys).withColumns({k: F.lit(v) for k, v in parts.items()})
+    if spread_by:
+        df = df.hint("rebalance", spread_by)
+        keys.append(spread_by)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    for name, value in parts.items():
+        written = written.where(F.col(name) == F.lit(value))
+    return written.drop(*parts)
 
 
 def publish_report(spark: SparkSession, lines: DataFrame, out_dir: str, as_of,
                    by: Sequence[str] = (), order_key: str = "line_id", with_ranks: bool = True,
-                   partition_by: Sequence[str] = (),
-                   extra: dict | None = None) -> dict[str, str]:
+                   spread_by: str | None = None, run: int | None = None) -> dict[str, DataFrame]:
     """Write the whole report under ``out_dir/<table>/report_date=<date>/``.
 
-    The enriched lines are written first and every other table is computed
-    from that written copy, so the catalog join and the rank computation
-    run once and later stages do not depend on a long lineage.  Partition
-    overwrite is dynamic: a rerun replaces only the partitions it writes
-    (the same day and, with ``partition_by``, the same groups).  ``extra``
-    maps table names to functions of the written lines giving more tables.
-    Returns the folder of every table.
+    With ``by`` each group is its own ledger.  Every table is computed from
+    the written copy of the one it builds on, so the catalog join, the ranks,
+    the summary and the top lists are each computed once.  A rerun on the
+    same day replaces that day's tables; with ``run`` it adds a version
+    beside the earlier ones (``run=<number>``).  Returns the tables as written.
     """
-    report_date = as_of.date() if hasattr(as_of, "date") else as_of
-    paths = {}
-    enriched = with_ranks_and_score(lines, by) if with_ranks else lines
-    paths["enriched_lines"] = os.path.join(out_dir, "enriched_lines")
-    _write(enriched, paths["enriched_lines"], report_date, partition_by)
-    written = _read_partition(spark, paths["enriched_lines"], report_date)
-    tables = report_tables(spark, written, as_of, by, order_key)
-    for name, make in (extra or {}).items():
-        tables[name] = make(written)
-    tables["metadata"] = rp.report_metadata(spark, as_of)
-    for name, df in tables.items():
-        paths[name] = os.path.join(out_dir, name)
-        _write(df, paths[name], report_date, partition_by if name != "metadata" else ())
-    return paths
+    by = list(by)
+    parts = {"report_date": as_of.date() if hasattr(as_of, "date") else as_of}
+    if run is not None:
+        parts["run"] = run
+    tables: dict[str, DataFrame] = {}
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        tables[name] = publish_table(df, os.path.join(out_dir, name), parts, spread_by)
+        return tables[name]
+
+    written = publish("enriched_lines", with_ranks_and_score(lines, by) if with_ranks else lines)
+    summary = publish("company_summary", sm.companies_by_revenue(sm.company_summary(written, by), by))
+    totals = publish("totals", sm.summary_totals(written, by))
+    best = publish("top_lines", top_lines(written, by, order_key))
+    companies = publish("top_companies", top_companies(summary.drop("position"), by))
+
+    def ranked(df: DataFrame, ranking: str) -> DataFrame:
+        return df.where(F.col("ranking") == ranking)
+
+    first = F.col("position") == 1
+    publish("kpi_cards", rp.kpi_cards(totals, by))
+    publish("top_performers", rp.top_performers(
+        ranked(best, "revenue").where(first), ranked(best, "quantity").where(first),
+        ranked(companies, "revenue").where(first), by))
+    publish("product_tables", rp.product_table(ranked(best, "revenue"), "revenue", by).unionByName(
+        rp.product_table(ranked(best, "quantity"), "quantity", by)))
+    publish("company_tables", rp.company_table(ranked(companies, "revenue"), "revenue", by).unionByName(
+        rp.company_table(ranked(companies, "quantity"), "quantity", by)))
+    tables["metadata"] = publish_table(rp.report_metadata(spark, as_of), os.path.join(out_dir, "metadata"), parts)
+    return tables
+
+
+def latest_reports(spark: SparkSession, out_dir: str, table: str, key: str, report_date) -> DataFrame:
+    """A table of a day's versioned reports with each key's newest version.
+
+    ``outcomes`` has a row for every key that a run handled and is written
+    last, so a run that did not finish is not seen, and a key that a later
+    run handled again shows that run's report only."""
+    def day(name: str) -> DataFrame:
+        return spark.read.parquet(os.path.join(out_dir, name)).where(
+            F.col("report_date") == F.lit(report_date).cast("date"))
+
+    newest = day("outcomes").groupBy(key).agg(F.max("run").alias("run"))
+    return day(table).join(newest, [key, "run"], "left_semi").drop("report_date", "run")
 
 
 def ledger_report(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """The whole report over all ledger lines as one ledger.
 
-    Writes enriched lines, totals, KPI cards, the top-15 line and company
-    tables and the report metadata under ``report_date`` (from ``as_of``),
-    then returns the company summary with its revenue position, read back
-    from what was written.
+    Writes the enriched lines, totals, KPI cards, top performers, the top-15
+    line and company tables (as values and as text) and the report metadata
+    under ``report_date`` (from ``as_of``), then returns the company summary
+    with its revenue position, read back from what was written.  A rerun into
+    the same ``out_dir`` on the same day replaces the report.
     """
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     out_dir = out_dir or job_folder(spark, "ledger_report")
-    lines = ledger_company_lines(spark, folder)
-    paths = publish_report(spark, lines, out_dir, as_of)
-    report_date = as_of.date() if hasattr(as_of, "date") else as_of
-    return _read_partition(spark, paths["company_summary"], report_date).select(
-        *sm.SUMMARY_COLUMNS, "position")
+    tables = publish_report(spark, ledger_company_lines(spark, folder), out_dir, as_of)
+    return tables["company_summary"].select(*sm.SUMMARY_COLUMNS, "position")
 
 
 # ------------------------------------------------------------ checking SQL

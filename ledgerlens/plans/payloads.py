@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import summary as sm
+from ..operators.stages import staged
 from ..session import job_folder
 from ..sources import payloads as pl
 from ..sources.tables import read_table
-from .ledger import company_lines, lookup_table, publish_report
+from .ledger import company_lines, lookup_table, publish_report, publish_table
 
 BY = ["payload_id"]
 REPORT_COLUMNS = ["payload_id", "status", "reason", "detail", *sm.TOTALS_COLUMNS]
@@ -57,33 +59,36 @@ def payload_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("payload_id", "record_no", "HSNCODE", "ITNAME", "QTY", "TAXBLEAMT", "GST", "COMPANY")
 
 
-def reports_from_checked(checked: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per request: status, reason, detail and the totals of an
-    accepted request (NULL totals for a rejected one)."""
-    lines = company_lines(pl.accepted_lines(checked), lookup)
-    totals = sm.summary_totals(lines, BY)
+def _outcomes(checked: DataFrame, totals: DataFrame) -> DataFrame:
     status = checked.select(
         "payload_id", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         "reason", "detail")
     return status.join(totals, BY, "left").select(*REPORT_COLUMNS)
 
 
-def payload_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Report or rejection of every distinct request."""
-    checked = pl.checked_payloads(_payloads(spark, folder))
-    return reports_from_checked(checked, lookup_table(spark, folder))
+def reports_from_checked(checked: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per request: status, reason, detail and the totals of an
+    accepted request (NULL totals for a rejected one)."""
+    return _outcomes(checked, sm.summary_totals(company_lines(pl.accepted_lines(checked), lookup), BY))
+
+
+def publish_payload_reports(payloads: DataFrame, lookup: DataFrame, out_dir: str, as_of) -> DataFrame:
+    """Write the report tables of every accepted request and the outcome of
+    all, rejected ones with reason and detail; return the outcomes.
+
+    Each call adds a version, so answering a request again on the same day
+    replaces its report alone: read with ``latest_reports``."""
+    checked = staged(pl.checked_payloads(payloads).select("payload_id", "records", "reason", "detail"),
+                     "checked_payloads")
+    run = time.time_ns()
+    tables = publish_report(payloads.sparkSession, company_lines(pl.accepted_lines(checked), lookup), out_dir,
+                            as_of, by=BY, order_key="record_no", with_ranks=False, run=run)
+    return publish_table(_outcomes(checked, tables["totals"]), os.path.join(out_dir, "outcomes"),
+                         {"report_date": as_of.date(), "run": run})
 
 
-def publish_payload_reports(spark: SparkSession, folder: str, as_of=None,
-                            out_dir: str | None = None) -> dict[str, str]:
-    """Write every accepted request's report tables (grouped by payload_id)
-    and the rejects with their reasons under ``out_dir``."""
+def payload_reports(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Report or rejection of every distinct request, beside the tables written."""
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    out_dir = out_dir or job_folder(spark, "payload_reports")
-    payloads = _payloads(spark, folder)
-    lines = payload_company_lines(payloads, lookup_table(spark, folder))
-    paths = publish_report(spark, lines, out_dir, as_of, by=BY, order_key="record_no", with_ranks=False)
-    rejects = os.path.join(out_dir, "rejects")
-    pl.reject_payloads(payloads).write.mode("overwrite").parquet(rejects)
-    paths["rejects"] = rejects
-    return paths
+    return publish_payload_reports(_payloads(spark, folder), lookup_table(spark, folder),
+                                   out_dir or job_folder(spark, "payload_reports"), as_of)

@@ -103,16 +103,23 @@ def read_catalog(catalog_lines: DataFrame,
         company_label(F.col("file_name"), overrides).alias("COMPANY"), "PRODUCT")
 
 
+def current_catalog(catalog_lines: DataFrame,
+                    overrides: dict[str, str] | None = None) -> DataFrame:
+    """The long catalog with only each company's newest file.
+
+    When several files give one company label, the greatest name replaces the
+    others, also when that file lists no product."""
+    files = company_from_filename(catalog_lines.where(F.col("line_no") == 0), overrides)
+    latest = files.groupBy("COMPANY").agg(F.max("file_name").alias("SOURCE_FILE"))
+    return read_catalog(catalog_lines, overrides).join(latest, ["COMPANY", "SOURCE_FILE"], "left_semi")
+
+
 def unreadable_catalog_files(catalog_lines: DataFrame) -> DataFrame:
-    """Catalog files that cannot be read: no header line, or text that did
-    not decode (it holds U+FFFD).  ``file_name, reason``."""
+    """Catalog files without a header line, which no reader can use and which
+    give no rows: ``file_name``."""
     lines = catalog_lines.where(is_catalog_file(F.col("file_name")))
-    per_file = lines.groupBy("file_name").agg(
-        F.max((F.col("line_no") == 0).cast("int")).alias("_has_header"),
-        F.max(F.col("text").contains("�").cast("int")).alias("_bad_text"))
-    return per_file.where((F.col("_has_header") == 0) | (F.col("_bad_text") == 1)).select(
-        "file_name",
-        F.when(F.col("_has_header") == 0, F.lit("no_header")).otherwise(F.lit("undecodable")).alias("reason"))
+    per_file = lines.groupBy("file_name").agg(F.max(F.col("line_no") == 0).alias("_has_header"))
+    return per_file.where(~F.col("_has_header")).select("file_name")
 
 
 def log_unreadable(catalog_lines: DataFrame, sample: int = 20) -> int:
@@ -123,15 +130,5 @@ def log_unreadable(catalog_lines: DataFrame, sample: int = 20) -> int:
     n = bad.count()
     if n:
         names = [r.file_name for r in bad.orderBy("file_name").limit(sample).collect()]
-        log.warning("skipping %d unreadable catalog files, e.g. %s", n, names)
+        log.warning("skipping %d catalog files without a header line, e.g. %s", n, names)
     return n
-
-
-def readable_catalog(catalog_lines: DataFrame,
-                     overrides: dict[str, str] | None = None) -> DataFrame:
-    """``read_catalog`` of the files that can be read.
-
-    A file without a header line gives no rows by construction (its data
-    lines find no header), so no separate pass over the files is needed;
-    ``log_unreadable`` reports such files."""
-    return read_catalog(catalog_lines, overrides)

@@ -14,19 +14,23 @@ are null.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import finite
 from ..operators.stages import settle
 from ..functions.text import NUMBER_PATTERN
+from . import json_bodies
 
 REQUIRED_COLUMNS = ["ITNAME", "QTY", "TAXBLEAMT", "GST"]
 MEASURE_COLUMNS = ["QTY", "TAXBLEAMT", "GST"]
 # Alternative names some senders use, and the names they stand for.
 COLUMN_ALIASES = {"NAMT": "TAXBLEAMT", "PER": "GST"}
 
-RECORDS_SCHEMA = "array<map<string,string>>"
+# The decoder travels to executors with the task, so they need no copy of this
+# package installed.
+cloudpickle.register_pickle_by_value(json_bodies)
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -38,47 +42,20 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
         F.min_by("sent_at", "received_at").alias("sent_at"))
 
 
-def _first_char(text: Column) -> Column:
-    return F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
-
-
 def unwrap(payloads: DataFrame) -> DataFrame:
-    """Add ``shape``, ``records_json`` (the text of the reached array, if any),
-    ``record_count`` and ``body_keys`` (top-level keys of an object body)."""
-    v = F.try_parse_json(F.col("body"))
-    first = _first_char(F.col("body"))
-    is_object = v.isNotNull() & (first == "{")
-    has_data = is_object & F.array_contains(F.json_object_keys(F.col("body")), "data")
-    data_v = F.variant_get(v, "$.data", "variant")
-    data_type = F.schema_of_variant(data_v)
-    data_str = F.variant_get(v, "$.data", "string")
-    shape = (F.when(v.isNull(), F.lit("malformed"))
-             .when(first == "[", F.lit("array"))
-             .when(has_data & data_type.startswith("ARRAY"), F.lit("data_array"))
-             .when(has_data & (data_type == "STRING") & data_str.startswith("="), F.lit("data_eq_string"))
-             .when(has_data & (data_type == "STRING"), F.lit("data_string"))
-             .when(has_data, F.lit("data_other"))
-             .otherwise(F.lit("no_data")))
-    out = payloads.withColumn("shape", shape)
-    records_json = (F.when(F.col("shape") == "array", F.col("body"))
-                    .when(F.col("shape") == "data_array", F.get_json_object(F.col("body"), "$.data"))
-                    .when(F.col("shape").isin("data_string", "data_eq_string"),
-                          F.regexp_replace(data_str, "^=", "")))
-    out = out.withColumn("records_json", records_json)
-    reached = F.col("records_json").isNotNull() & F.try_parse_json(F.col("records_json")).isNotNull()
-    out = out.withColumn("record_count", F.when(reached, F.json_array_length(F.col("records_json"))))
-    return settle(out.withColumn("body_keys", F.when(is_object, F.json_object_keys(F.col("body")))))
+    """Add ``shape``, ``record_count`` (of the reached array, if any),
+    ``body_keys`` (top-level keys of an object body) and ``elements``: each
+    array element's fields as text, NULL for one that is no object."""
+    decode = F.arrow_udf(json_bodies.decode_bodies, json_bodies.BODY_SCHEMA)
+    decoded = settle(payloads.withColumn("_decoded", decode(F.col("body"))))
+    return decoded.select(*payloads.columns, "_decoded.*")
 
 
 def with_records(unwrapped: DataFrame) -> DataFrame:
-    """Add ``records``: array<map<string,string>> of the reached array, NULL
-    when some element is not an object (or nothing was reached)."""
-    parsed = F.from_json(F.col("records_json"), RECORDS_SCHEMA)
-    ok = F.col("record_count").isNotNull()
-    records = F.when(ok, parsed)
-    out = unwrapped.withColumn("records", records)
-    all_objects = F.col("records").isNotNull() & F.forall(F.col("records"), lambda r: r.isNotNull())
-    return out.withColumn("records", F.when(all_objects, F.col("records")))
+    """Add ``records``: the elements of the reached array, NULL when some
+    element is not an object (or nothing was reached)."""
+    all_objects = F.forall(F.col("elements"), lambda r: r.isNotNull())
+    return unwrapped.withColumn("records", F.when(all_objects, F.col("elements"))).drop("elements")
 
 
 def _renamed(col: Column) -> Column:
@@ -155,9 +132,8 @@ def explode_records(payloads: DataFrame) -> DataFrame:
     """One row per element of each reached array: ``payload_id, record_no,
     fields``; a non-object element has NULL fields."""
     df = unwrap(distinct_payloads(payloads)).where(F.col("record_count") > 0)
-    elems = df.select("payload_id", F.posexplode(F.from_json(F.col("records_json"), "array<string>")))
-    fields = F.when(_first_char(F.col("col")) == "{", F.from_json(F.col("col"), "map<string,string>"))
-    return elems.select("payload_id", F.col("pos").cast("int").alias("record_no"), fields.alias("fields"))
+    elems = df.select("payload_id", F.posexplode("elements").alias("record_no", "fields"))
+    return elems.select("payload_id", F.col("record_no").cast("int").alias("record_no"), "fields")
 
 
 def normalize_columns(payloads: DataFrame) -> DataFrame:

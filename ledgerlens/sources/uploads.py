@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csvtext import csv_cells, strip_bom
+from ..functions.csvtext import csv_cells, csv_records, strip_bom
 from ..functions.text import NUMBER_PATTERN, is_missing_token, null_if_missing
 from ..operators.stages import settle
 from .payloads import COLUMN_ALIASES, MEASURE_COLUMNS, REQUIRED_COLUMNS
@@ -41,13 +41,12 @@ def parse_csv(files: DataFrame) -> DataFrame:
     """CSV uploads as ``file_id, readable, header, rows``.
 
     Bytes that are not valid UTF-8 make the file unreadable.  A leading
-    byte-order mark is dropped; lines end in LF or CRLF; blank lines are
-    skipped; the first line is the header.
+    byte-order mark is dropped; lines end in LF or CRLF outside quotes; blank
+    lines are skipped; the first line is the header.
     """
     text = F.col("content").cast("string")
     readable = F.is_valid_utf8(text)
-    lines = F.split(strip_bom(text), r"\r\n|\n|\r")
-    lines = F.filter(lines, lambda ln: ~ln.rlike(r"^[ \t]*$"))
+    lines = F.filter(csv_records(strip_bom(text)), lambda ln: ~ln.rlike(r"^[ \t]*\z"))
     out = files.select("file_id", readable.alias("readable"), F.when(readable, lines).alias("_lines"))
     return out.select(
         "file_id", "readable",
@@ -124,23 +123,29 @@ def parsed_uploads(uploads: DataFrame, types=("csv", "xlsx")) -> DataFrame:
     return out
 
 
-def file_outcomes(uploads: DataFrame) -> DataFrame:
+def checked_uploads(uploads: DataFrame, types=("csv", "xlsx")) -> DataFrame:
+    """Every upload of the given types parsed and checked."""
+    return check_files(parsed_uploads(uploads, types))
+
+
+def file_outcomes(uploads: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """One row per upload: ``file_id, file_name, reason`` with reason NULL
     when the file is accepted, 'unsupported_type' for anything but CSV and
-    workbooks (legacy .xls included), else the first failing check."""
-    checked = check_files(parsed_uploads(uploads)).select("file_id", "reason")
+    workbooks (legacy .xls included), else the first failing check.
+    ``checked`` may pass the uploads' ``checked_uploads``."""
+    checked = (checked_uploads(uploads) if checked is None else checked).select(
+        "file_id", F.col("reason").alias("_reason"))
     base = uploads.select("file_id", "file_name", file_type(F.col("file_name")).alias("_type"))
-    joined = base.join(checked.withColumnRenamed("reason", "_reason"), "file_id", "left")
+    joined = base.join(checked, "file_id", "left")
     reason = F.when(~F.col("_type").isin(READABLE_TYPES), F.lit("unsupported_type")).otherwise(F.col("_reason"))
     return joined.select("file_id", "file_name", reason.alias("reason"))
 
 
 def read_sales(uploads: DataFrame, types=("csv", "xlsx")) -> DataFrame:
     """Typed sales lines of every accepted upload of the given types."""
-    return accepted_lines(check_files(parsed_uploads(uploads, types))).select(*LINE_COLUMNS)
+    return accepted_lines(checked_uploads(uploads, types))
 
 
-def rejected_files(uploads: DataFrame, types=("csv", "xlsx")) -> DataFrame:
-    """Uploads of the given types that were not accepted, with the reason."""
-    checked = check_files(parsed_uploads(uploads, types))
+def rejected_files(checked: DataFrame) -> DataFrame:
+    """The checked uploads that were not accepted, with the reason."""
     return checked.where(F.col("reason").isNotNull()).select("file_id", "reason")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +31,23 @@ def earlier_epochs(spark: SparkSession, path: str, epoch_id: int) -> DataFrame |
     first write."""
     try:
         df = spark.read.parquet(path)
-    except Exception as exc:  # an empty or not yet created table
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:  # an empty or not yet created table
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
     return df.where(F.col("epoch") < epoch_id)
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of an output table; none when no micro-batch had any."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def run_available(stream: DataFrame, process, checkpoint: str, name: str) -> None:
     """Run ``process(batch_df, epoch_id)`` over everything available now,
     resuming from ``checkpoint``, and wait for it to finish."""

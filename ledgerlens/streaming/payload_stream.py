@@ -9,6 +9,8 @@ are dropped, and the rest are checked, exploded and summarised.  Outputs:
 - ``quarantine``: rejected requests with reason, detail, first delivery time
   and body;
 - ``lines``: the accepted requests' sales lines with their company;
+- ``company_summary``, ``top_lines``, ``top_companies``: the report tables of
+  each accepted request;
 - ``running_totals``: per-company totals after every micro-batch (the
   previous version plus this batch's lines), kept as exact decimals;
 - ``hourly``: per arrival hour, accepted and rejected requests, lines and
@@ -22,13 +24,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import EXACT, exact_sum
+from ..functions.numeric import exact_sum, merged_sum, sum_value
+from ..functions.times import utc_hour
+from ..operators import summary as sm
 from ..operators.ranking import value_cut_points, with_bucket
-from ..plans.ledger import company_lines, lookup_table
-from ..plans.payloads import REPORT_COLUMNS, reports_from_checked
+from ..plans.ledger import company_lines, lookup_table, top_companies, top_lines
+from ..plans.payloads import BY, REPORT_COLUMNS, reports_from_checked
 from ..session import job_folder
 from ..sources import payloads as pl
-from .common import earlier_epochs, file_stream, run_available, write_epoch
+from .common import earlier_epochs, file_stream, read_output, run_available, write_epoch
 
 # A request whose send time is more than this far behind the newest send
 # time seen before it is dropped from the event-time windows.
@@ -36,6 +40,19 @@ LATENESS_HOURS = 1
 TOTAL_SUMS = {"QTY": "Total_Quantity", "TAXBLEAMT": "Total_Revenue", "GST_AMOUNT": "Total_GST",
               "TOTAL_WITH_GST": "Total_With_GST"}
 
+_SUM = "struct<exact:decimal(38,18),large:double>"
+# Columns read back from the output tables.
+OUTPUTS = {
+    "reports": "payload_id long, status string, reason string, detail string, total_rows long,"
+               " total_revenue double, total_quantity long, total_gst double, grand_total double,"
+               " total_companies long",
+    "quarantine": "payload_id long, reason string, detail string, first_received_at timestamp, body string",
+    "running_totals": "COMPANY string, lines long, "
+                      + ", ".join(f"{name} {_SUM}" for name in TOTAL_SUMS.values()) + ", payloads long, epoch long",
+    "hourly": f"window_start timestamp, accepted long, rejected long, lines long, revenue {_SUM}",
+    "late_windows": f"window_start timestamp, kept long, revenue {_SUM}, dropped long",
+}
+
 
 class PayloadStream:
     """Paths and the micro-batch function of one payload stream job."""
@@ -68,6 +85,10 @@ class PayloadStream:
             write_epoch(lines.select("payload_id", "record_no", "HSNCODE", "ITNAME", "QTY", "TAXBLEAMT",
                                      "GST", "COMPANY", "GST_AMOUNT", "TOTAL_WITH_GST"),
                         self.path("lines"), epoch_id)
+            summary = sm.company_summary(lines, BY)
+            write_epoch(summary, self.path("company_summary"), epoch_id)
+            write_epoch(top_lines(lines, BY, "record_no"), self.path("top_lines"), epoch_id)
+            write_epoch(top_companies(summary, BY), self.path("top_companies"), epoch_id)
             self._running_totals(lines, epoch_id)
             self._hourly(checked, lines, epoch_id)
             self._late(checked, lines, epoch_id)
@@ -85,12 +106,12 @@ class PayloadStream:
             if last is not None:
                 batch = batch.unionByName(previous.where(F.col("epoch") == last).drop("epoch"))
         totals = batch.groupBy("COMPANY").agg(
-            F.sum("lines").alias("lines"), *[F.sum(n).cast(EXACT).alias(n) for n in TOTAL_SUMS.values()],
+            F.sum("lines").alias("lines"), *[merged_sum(F.col(n)).alias(n) for n in TOTAL_SUMS.values()],
             F.sum("payloads").alias("payloads"))
         write_epoch(totals, self.path("running_totals"), epoch_id)
 
     def _hourly(self, checked: DataFrame, lines: DataFrame, epoch_id: int) -> None:
-        hour = F.date_trunc("hour", F.col("first_received_at"))
+        hour = utc_hour(F.col("first_received_at"))
         per_request = checked.select("payload_id", hour.alias("window_start"),
                                      F.col("reason").isNull().alias("_ok"))
         per_line = lines.groupBy("payload_id").agg(
@@ -100,7 +121,7 @@ class PayloadStream:
             F.count(F.when(F.col("_ok"), F.lit(1))).alias("accepted"),
             F.count(F.when(~F.col("_ok"), F.lit(1))).alias("rejected"),
             F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
-            F.coalesce(F.sum("_rev"), F.lit(0)).cast(EXACT).alias("revenue"))
+            merged_sum(F.col("_rev")).alias("revenue"))
         write_epoch(hourly, self.path("hourly"), epoch_id)
 
 
@@ -138,9 +159,9 @@ class PayloadStream:
         revenue = lines.groupBy("payload_id").agg(exact_sum(F.col("TAXBLEAMT")).alias("_rev"))
         req = req.join(revenue, "payload_id", "left")
         kept = F.col("_ok") & ~F.col("_late")
-        windows = req.groupBy(F.date_trunc("hour", F.col("_event")).alias("window_start")).agg(
+        windows = req.groupBy(utc_hour(F.col("_event")).alias("window_start")).agg(
             F.count(F.when(kept, F.lit(1))).alias("kept"),
-            F.coalesce(F.sum(F.when(kept, F.col("_rev"))), F.lit(0)).cast(EXACT).alias("revenue"),
+            merged_sum(F.when(kept, F.col("_rev"))).alias("revenue"),
             F.count(F.when(F.col("_late"), F.lit(1))).alias("dropped"))
         write_epoch(windows, self.path("late_windows"), epoch_id)
         state = req.agg(F.max("_event").alias("max_event"))
@@ -163,7 +184,7 @@ def run_payload_stream(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name))
+    return read_output(spark, os.path.join(out_dir, name), OUTPUTS[name])
 
 
 def stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -180,14 +201,14 @@ def stream_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     totals = _read(spark, out_dir, "running_totals")
     last = totals.agg(F.max("epoch").alias("epoch"))
     latest = totals.join(last, "epoch")
-    return latest.select("COMPANY", "lines", *[F.col(n).cast("double").alias(n) for n in TOTAL_SUMS.values()],
+    return latest.select("COMPANY", "lines", *[sum_value(F.col(n)).alias(n) for n in TOTAL_SUMS.values()],
                          "payloads")
 
 
 def stream_late_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     windows = _read(spark, out_dir, "late_windows")
     return windows.groupBy("window_start").agg(
-        F.sum("kept").alias("kept"), F.sum("revenue").cast("double").alias("revenue"),
+        F.sum("kept").alias("kept"), sum_value(merged_sum(F.col("revenue"))).alias("revenue"),
         F.sum("dropped").alias("dropped"))
 
 
@@ -195,7 +216,7 @@ def stream_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     hourly = _read(spark, out_dir, "hourly")
     return hourly.groupBy("window_start").agg(
         F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"),
-        F.sum("lines").alias("lines"), F.sum("revenue").cast("double").alias("revenue"))
+        F.sum("lines").alias("lines"), sum_value(merged_sum(F.col("revenue"))).alias("revenue"))
 
 
 def _job_output(spark: SparkSession, folder: str) -> str:

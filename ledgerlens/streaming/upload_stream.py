@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from ..session import job_folder
 from ..sources import uploads as up
-from .common import earlier_epochs, file_stream, run_available, write_epoch
+from .common import earlier_epochs, file_stream, read_output, run_available, write_epoch
+
+LINES_SCHEMA = ("file_id long, row_no int, HSNCODE string, ITNAME string, QTY double, TAXBLEAMT double,"
+                " GST double")
 
 
 class UploadStream:
@@ -54,11 +57,11 @@ def run_upload_stream(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "lines")).select(*up.LINE_COLUMNS)
+    return read_output(spark, os.path.join(out_dir, "lines"), LINES_SCHEMA)
 
 
 def quarantined_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "quarantine")).select("file_id", "file_name", "reason")
+    return read_output(spark, os.path.join(out_dir, "quarantine"), "file_id long, file_name string, reason string")
 
 
 def upload_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
