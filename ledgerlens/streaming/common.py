@@ -7,6 +7,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -39,9 +40,10 @@ def earlier_epochs(spark: SparkSession, path: str, epoch_id: int) -> DataFrame |
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of an output table; none when no micro-batch had any."""
+    """The ``schema`` columns of an output table; no rows when no micro-batch
+    had any."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -53,5 +53,5 @@ def test_upload_stream_equals_batch_read(spark, small_folder, scratch):
     us.run_upload_stream(spark, land, out_dir=out)
     got = us.ingested_lines(spark, out)
     want = uploads.read_sales_mixed(spark, small_folder)
-    assert got.count() == want.count()
+    assert got.columns == want.columns and got.count() == want.count()
     assert got.exceptAll(want).count() == 0
