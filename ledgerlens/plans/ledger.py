@@ -316,7 +316,8 @@ def publish_report(spark: SparkSession, lines: DataFrame, out_dir: str, as_of,
     return tables
 
 
-def latest_reports(spark: SparkSession, out_dir: str, table: str, key: str, report_date) -> DataFrame:
+def latest_reports(spark: SparkSession, out_dir: str, table: str, key: str | Sequence[str],
+                   report_date) -> DataFrame:
     """A table of a day's versioned reports with each key's newest version.
 
     ``outcomes`` has a row for every key that a run handled and is written
@@ -326,8 +327,9 @@ def latest_reports(spark: SparkSession, out_dir: str, table: str, key: str, repo
         return spark.read.parquet(os.path.join(out_dir, name)).where(
             F.col("report_date") == F.lit(report_date).cast("date"))
 
-    newest = day("outcomes").groupBy(key).agg(F.max("run").alias("run"))
-    return day(table).join(newest, [key, "run"], "left_semi").drop("report_date", "run")
+    keys = [key] if isinstance(key, str) else list(key)
+    newest = day("outcomes").groupBy(*keys).agg(F.max("run").alias("run"))
+    return day(table).join(newest, [*keys, "run"], "left_semi").drop("report_date", "run")
 
 
 def ledger_report(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:

@@ -24,11 +24,12 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "upload_files")
 
 
-def _read_uploads(spark: SparkSession, folder: str, types: tuple[str, ...], out_dir: str | None) -> DataFrame:
+def _read_uploads(spark: SparkSession, folder: str, types: tuple[str, ...], out_dir: str | None,
+                  table: str = "upload_files") -> DataFrame:
     """Lines of the accepted files; the rejected ones are written with their
     reasons to ``out_dir/rejected_files``.  Each file is decoded once."""
     out_dir = out_dir or job_folder(spark, "sales_uploads")
-    checked = staged(up.checked_uploads(_uploads(spark, folder), types), "checked_uploads")
+    checked = staged(up.checked_uploads(read_table(spark, folder, table), types), "checked_uploads")
     up.rejected_files(checked).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_files"))
     return up.accepted_lines(checked)
 
@@ -46,6 +47,11 @@ def read_sales_workbooks(spark: SparkSession, folder: str, out_dir: str | None =
     return _read_uploads(spark, folder, ("xlsx",), out_dir)
 
 
+def read_sales_legacy_workbooks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every accepted legacy binary workbook as typed sales lines."""
+    return _read_uploads(spark, folder, ("xls",), out_dir, "legacy_workbooks")
+
+
 def upload_company_lines(uploads: DataFrame, lookup: DataFrame) -> DataFrame:
     return company_lines(up.read_sales(uploads), lookup)
 

@@ -21,11 +21,12 @@ from ..functions.csvtext import csv_cells, csv_records, strip_bom
 from ..functions.text import NUMBER_PATTERN, is_missing_token, null_if_missing
 from ..operators.stages import settle
 from .payloads import COLUMN_ALIASES, MEASURE_COLUMNS, REQUIRED_COLUMNS
-from . import xlsx
+from . import xls, xlsx
 
-# The workbook decoder travels to executors with the task, so they need no
+# The workbook decoders travel to executors with the task, so they need no
 # copy of this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(xls)
 
 READABLE_TYPES = ["csv", "xlsx"]
 LINE_COLUMNS = ["file_id", "row_no", "HSNCODE", "ITNAME", "QTY", "TAXBLEAMT", "GST"]
@@ -59,7 +60,12 @@ def parse_csv(files: DataFrame) -> DataFrame:
 def parse_xlsx(files: DataFrame) -> DataFrame:
     """Workbook uploads as ``file_id, readable, header, rows``; decoded on
     executors, many files in parallel."""
-    return files.select("file_id", "content").mapInPandas(xlsx.decode_batches, PARSED_SCHEMA)
+    return files.select("file_id", "content").mapInPandas(xlsx.batch_decoder(xlsx.first_sheet_rows), PARSED_SCHEMA)
+
+
+def parse_xls(files: DataFrame) -> DataFrame:
+    """Legacy binary workbooks, likewise."""
+    return files.select("file_id", "content").mapInPandas(xlsx.batch_decoder(xls.first_sheet_rows), PARSED_SCHEMA)
 
 
 def _aliased(col: Column) -> Column:
@@ -110,13 +116,10 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
 
 def parsed_uploads(uploads: DataFrame, types=("csv", "xlsx")) -> DataFrame:
     """Parse the uploads of the given types: ``file_id, readable, header,
-    rows`` (CSV and workbooks unioned after each was read on its own)."""
+    rows`` (each type read on its own, then unioned)."""
     typed = uploads.withColumn("_type", file_type(F.col("file_name")))
-    parts = []
-    if "csv" in types:
-        parts.append(parse_csv(typed.where(F.col("_type") == "csv")))
-    if "xlsx" in types:
-        parts.append(parse_xlsx(typed.where(F.col("_type") == "xlsx")))
+    parsers = {"csv": parse_csv, "xlsx": parse_xlsx, "xls": parse_xls}
+    parts = [parsers[t](typed.where(F.col("_type") == t)) for t in types]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

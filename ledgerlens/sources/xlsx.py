@@ -102,21 +102,23 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def decode_batches(batches):
-    """``mapInPandas`` body: (file_id, content) batches to (file_id,
-    readable, header, rows)."""
-    import pandas as pd
-
-    for pdf in batches:
-        out = {"file_id": [], "readable": [], "header": [], "rows": []}
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            try:
-                rows = first_sheet_rows(bytes(content))
-                ok = True
-            except UnreadableWorkbook:
-                rows, ok = [], False
-            out["file_id"].append(file_id)
-            out["readable"].append(ok)
-            out["header"].append(rows[0] if rows else None)
-            out["rows"].append(rows[1:] if rows else None)
-        yield pd.DataFrame(out)
+def batch_decoder(read_rows):
+    """``mapInPandas`` body that reads each workbook with ``read_rows``:
+    (file_id, content) batches to (file_id, readable, header, rows)."""
+    def decode(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            out = {"file_id": [], "readable": [], "header": [], "rows": []}
+            for file_id, content in zip(pdf["file_id"], pdf["content"]):
+                try:
+                    rows = read_rows(bytes(content))
+                    ok = True
+                except UnreadableWorkbook:
+                    rows, ok = [], False
+                out["file_id"].append(file_id)
+                out["readable"].append(ok)
+                out["header"].append(rows[0] if rows else None)
+                out["rows"].append(rows[1:] if rows else None)
+            yield pd.DataFrame(out)
+    return decode
