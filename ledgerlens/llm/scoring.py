@@ -1,14 +1,14 @@
 """Score documents by the cross-entropy difference of two language models.
 
 A target model is counted on documents known to be good, a background model on
-all documents.  Both are bigram models over one vocabulary, the most frequent
-words of the target with one entry for all others, smoothed alike.  A document's
-score is the mean, over its words, of the log-probability that the target gives
-above the background's: higher means closer to the target.
+all documents.  Both are bigram models over every word of the corpus, smoothed
+alike.  A document's score is the mean, over its words, of the log-probability
+that the target gives above the background's: higher means closer to the target.
 
-Word and bigram counts cover every document.  The models are square tables over
-the vocabulary, so their size depends on ``vocabulary`` alone and they can be
-broadcast at any scale of the corpus.
+The models have no size limit, so no machine holds them whole.  Documents are
+dealt into bundles of bounded size, and the counted words and bigrams into
+shares.  Each bundle sends its own counts to the shares, once per word or bigram
+however often it occurs, and gets the sums over all bundles back.
 
 Null and empty texts have no words and score 0.  Repeated rows count and score
 each.  Without target documents every score is 0.
@@ -16,8 +16,7 @@ each.  Without target documents every score is 0.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -25,101 +24,132 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read, staged
+from .tables import read
 
 
-def word_counts(marked: DataFrame) -> DataFrame:
-    """Occurrences of every word in all and in target documents."""
-    kinds = pa.schema([("word", pa.string()), ("everywhere", pa.int64()), ("in_target", pa.int64())])
+def grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words, of those before them and of the bigrams that they form,
+    and the number of words of each text.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        everywhere, target = Counter(), Counter()
-
-        def flush() -> pa.RecordBatch:
-            rows = pa.RecordBatch.from_arrays([pa.array(list(everywhere), pa.string()), pa.array(list(everywhere.values()), pa.int64()),
-                                               pa.array([target[w] for w in everywhere], pa.int64())], schema=kinds)
-            everywhere.clear(), target.clear()
-            return rows
-
-        for batch in batches:
-            for text, good in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                words = (text.as_py() or "").lower().split()
-                everywhere.update(words)
-                if good:
-                    target.update(words)
-                if len(everywhere) > 500_000:
-                    yield flush()
-        yield flush()
-
-    return (marked.select("text", "target").mapInArrow(count, "word string, everywhere long, in_target long")
-            .groupBy("word").agg(F.sum("everywhere").alias("everywhere"), F.sum("in_target").alias("in_target")))
-
-
-def bigrams(text: str | None, number: dict[str, int]) -> np.ndarray:
-    """Cells ``previous * size + word`` of a text's bigrams; 0 is any other word
-    and also stands before the first."""
-    ids = np.fromiter((number.get(w, 0) for w in (text or "").lower().split()), dtype=np.int64)
-    return np.concatenate(([0], ids[:-1])) * (len(number) + 1) + ids if len(ids) else ids
-
-
-def bigram_counts(marked: DataFrame, number: dict[str, int]) -> DataFrame:
-    """How often each bigram stands in all and in target documents."""
-    shared = marked.sparkSession.sparkContext.broadcast(number)
-    cells = (len(number) + 1) ** 2
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, everywhere, target = shared.value, np.zeros(cells, np.int64), np.zeros(cells, np.int64)
-        for batch in batches:
-            for good in (True, False):
-                found = [bigrams(t.as_py(), known) for t, g in zip(batch.column(0), batch.column(1).to_pylist(), strict=True) if bool(g) == good]
-                if found:
-                    added = np.bincount(np.concatenate(found), minlength=cells)
-                    everywhere += added
-                    if good:
-                        target += added
-        seen = np.flatnonzero(everywhere)
-        for part in range(0, len(seen), 1 << 17):
-            at = seen[part:part + (1 << 17)]
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(everywhere[at]), pa.array(target[at])], names=["cell", "everywhere", "in_target"])
-
-    return (marked.select("text", "target").mapInArrow(count, "cell long, everywhere long, in_target long")
-            .groupBy("cell").agg(F.sum("everywhere").alias("everywhere"), F.sum("in_target").alias("in_target")))
-
-
-def log_probabilities(counts: np.ndarray, prior: float = 8.0) -> np.ndarray:
-    """Smoothed log-probabilities of a word (column) after another (row): the
-    bigram share with ``prior`` words' worth of the word's own share mixed in."""
-    single = (counts.sum(axis=0) + 1.0) / (counts.sum() + len(counts))
-    return np.log((counts + prior * single) / (counts.sum(axis=1, keepdims=True) + prior))
-
-
-def scored(docs: DataFrame, good_ids: DataFrame, vocabulary: int = 1024) -> DataFrame:
+    Keys are 64-bit hashes, odd for words and even for bigrams.  The empty word
+    stands before the first.
+    """
+    words, sizes = [""], []
+    for text in texts:
+        found = (text.as_py() or "").lower().split()
+        words += found
+        sizes.append(len(found))
+    codes, different = pd.factorize(np.array(words, dtype=object))
+    hashes = pd.util.hash_array(different, categorize=False) | np.uint64(1)
+    lengths, word = np.array(sizes, dtype=np.int64), hashes[codes[1:]]
+    before = hashes[codes[:-1]]
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = hashes[0]
+    pair = (before * np.uint64(0x9E3779B97F4A7C15)) ^ (word * np.uint64(0xC2B2AE3D27D4EB4F))
+    pair = (pair ^ (pair >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return word, before, pair & ~np.uint64(1), lengths
+
+
+def squeezed(*columns: np.ndarray) -> bytes:
+    """Columns of numbers, mostly small, as a short text of bytes: all first
+    bytes, then all second ones and so on, compressed."""
+    table = np.stack(columns).astype("<u8")
+    return table.shape[1].to_bytes(8, "little") + pa.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, columns: int) -> np.ndarray:
+    """The columns that ``squeezed`` was given, one per row."""
+    rows = int.from_bytes(data[:8], "little")
+    if not rows:
+        return np.zeros((columns, 0), dtype="<u8")
+    flat = np.frombuffer(pa.decompress(data[8:], rows * columns * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(8, -1).T).view("<u8").reshape(columns, rows)
+
+
+def borders(keys: np.ndarray, shares: int) -> np.ndarray:
+    """Where each share of the sorted ``keys`` starts, and the end of the last."""
+    starts = np.array([(i << 64) // shares for i in range(shares)], dtype=np.uint64)
+    return np.append(np.searchsorted(keys, starts), len(keys))
+
+
+def counted(docs: DataFrame, good: DataFrame, shares: int) -> DataFrame:
+    """What each bundle counts for each share: the steps between its sorted keys,
+    and how often each key stands in all and in target documents.  A text counts
+    the empty word once."""
+    kinds = pa.schema([("bundle", pa.int32()), ("share", pa.int32()), ("counts", pa.binary())])
+
+    def count(own: pa.Table, target: pa.Table) -> pa.Table:
+        if not own.num_rows:
+            return kinds.empty_table()
+        word, before, pair, lengths = grams(own.column("text"))
+        ids = set(target.column("doc_id").to_pylist())
+        marked = np.repeat(np.array([i in ids for i in own.column("doc_id").to_pylist()], dtype=bool), lengths)
+        first = np.zeros(len(word), dtype=bool)
+        first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+        keys, at = np.unique(np.concatenate((word, pair, before[first])), return_inverse=True)
+        everywhere = np.bincount(at, minlength=len(keys))
+        in_target = np.bincount(at[np.concatenate((marked, marked, marked[first]))], minlength=len(keys))
+        parts = [squeezed(np.diff(keys[a:b], prepend=np.uint64(0)), everywhere[a:b].astype("<u8"), in_target[a:b].astype("<u8"))
+                 for a, b in itertools.pairwise(borders(keys, shares))]
+        return pa.table([[own.column("bundle")[0].as_py()] * shares, range(shares), parts], schema=kinds)
+
+    return docs.groupBy("bundle").cogroup(good.groupBy("bundle")).applyInArrow(count, "bundle int, share int, counts binary")
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    """The sums over all bundles of what each bundle counted, in the same order,
+    with the share's number of different words and of all words."""
+    kinds = pa.schema([("bundle", pa.int32()), ("share", pa.int32()), ("counts", pa.binary()),
+                       ("different", pa.int64()), ("words", pa.int64()), ("target_words", pa.int64())])
+
+    def add(group: pa.Table) -> pa.Table:
+        parts = [unsqueezed(x.as_py(), 3) for x in group.column("counts")]
+        keys, at = np.unique(np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts]), return_inverse=True)
+        sums = np.stack([np.bincount(at, np.concatenate([p[k] for p in parts]), len(keys)) for k in (1, 2)]).astype("<u8")
+        single, ends = (keys & np.uint64(1)).astype(bool), np.cumsum([p.shape[1] for p in parts])
+        back = [squeezed(*sums[:, at[end - p.shape[1]:end]]) for p, end in zip(parts, ends, strict=True)]
+        totals = [[int(n)] * group.num_rows for n in (single.sum(), *sums[:, single].sum(axis=1))]
+        return pa.table([group.column("bundle"), group.column("share"), back, *totals], schema=kinds)
+
+    return counts.groupBy("share").applyInArrow(
+        add, "bundle int, share int, counts binary, different long, words long, target_words long")
+
+
+def log_probabilities(pair: np.ndarray, before: np.ndarray, word: np.ndarray, words: int, different: int, prior: float = 8.0) -> np.ndarray:
+    """Smoothed log-probabilities of words after others, from their counts: the
+    bigram share with ``prior`` words' worth of the word's own share mixed in.
+    What the words leave over is the chance that the text ends."""
+    return np.log((pair + prior * (word + 1.0) / (words + different)) / (before + prior))
+
+
+def scored(docs: DataFrame, good_ids: DataFrame, bundle_bytes: int = 4 << 20) -> DataFrame:
     """``doc_id``, ``words`` and ``score`` of every document.
 
     ``good_ids`` holds the ``doc_id`` of target documents; unknown ones, nulls
-    and repeats do no harm.
+    and repeats do no harm.  A bundle has about ``bundle_bytes`` of text.
     """
-    good = good_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True))
-    # Texts are dealt by id once, whatever the number of target documents.
-    marked = staged(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"), "marked-documents")
-    top = word_counts(marked).where("in_target > 0").orderBy(F.desc("in_target"), "word").limit(vocabulary - 1).collect()
-    number = {r.word: i for i, r in enumerate(top, 1)}
-    size = len(number) + 1
-    # At most ``vocabulary`` squared cells come back, whatever the corpus.
-    table = bigram_counts(marked, number).toPandas()
-    everywhere, target = np.zeros(size * size), np.zeros(size * size)
-    everywhere[table.cell], target[table.cell] = table.everywhere, table.in_target
-    gain = (log_probabilities(target.reshape(size, size)) - log_probabilities(everywhere.reshape(size, size))).astype(np.float32).ravel()
-    shared = docs.sparkSession.sparkContext.broadcast((number, gain if number else np.zeros(1, np.float32)))
-
-    @F.pandas_udf("struct<words:long,score:double>")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, gains = shared.value
-        for texts in batches:
-            found = [gains[bigrams(t, known)] for t in texts]
-            yield pd.DataFrame({"words": [len(g) for g in found], "score": [float(g.mean(dtype=np.float64)) if len(g) else 0.0 for g in found]})
-
-    return docs.select("doc_id", score(F.col("text")).alias("s")).select("doc_id", "s.words", "s.score")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bundles = size // bundle_bytes + 1
+    shares = bundles // 4 + 1
+    bundle = F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).cast("int").alias("bundle")
+    dealt = docs.select("doc_id", "text", bundle)
+    good = good_ids.where("doc_id IS NOT NULL").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct().select("doc_id", bundle)
+    sums = summed(counted(dealt, good, shares))
+
+    def score(own: pa.Table, told: pa.Table) -> pa.Table:
+        word, before, pair, lengths = grams(own.column("text"))
+        everywhere, in_target = np.hstack([unsqueezed(x, 2) for x in told.sort_by("share").column("counts").to_pylist()])
+        different, words, target_words = (sum(told.column(x).to_pylist()) for x in ("different", "words", "target_words"))
+        keys = np.unique(np.concatenate((word, pair, before)))
+        places = [np.searchsorted(keys, x) for x in (pair, before, word)]
+        gain = np.zeros(len(word))
+        if target_words:
+            gain = log_probabilities(*(in_target[p] for p in places), target_words, different) - log_probabilities(*(everywhere[p] for p in places), words, different)
+        of = np.repeat(np.arange(len(lengths)), lengths)
+        means = np.bincount(of, gain, len(lengths)) / np.maximum(lengths, 1)
+        return pa.table({"doc_id": own.column("doc_id"), "words": lengths, "score": means})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("bundle").cogroup(sums.groupBy("bundle")).applyInArrow(score, f"doc_id {kind}, words long, score double")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@ trips and held-out rows.  All texts are made up for the tests."""
 
 import hashlib
 import itertools
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -174,6 +176,32 @@ def test_target_like_documents_score_higher(spark):
     assert all(r.score == 0 for r in scoring.scored(docs, good.limit(0)).collect())
 
 
+def test_scores_equal_brute_force_over_all_words(spark):
+    # 3,000 words, most of them rare; the corpus is split into many bundles.
+    texts = {i: " ".join(f"w{int(random.Random(i * 1000 + k).paretovariate(0.15)) % 3000}" for k in range(60)) for i in range(150)} | {150: "", 151: None}
+    target = set(range(0, 150, 3))
+
+    def model(ids):
+        word, pair = Counter(), Counter()
+        for i in ids:
+            words = ["", *(texts[i] or "").split()]
+            if words[1:]:
+                word.update(words)
+                pair.update(itertools.pairwise(words))
+        return lambda a, b: math.log((pair[a, b] + 8 * (word[b] + 1) / (word.total() + different)) / (word[a] + 8))
+
+    different = len({w for t in texts.values() for w in (t or "").split()}) + 1
+    assert different > 1500
+    good, every = model(target), model(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in scoring.scored(docs, spark.createDataFrame([(i,) for i in target], "doc_id long"), bundle_bytes=4000).collect()}
+    assert len(got) == len(texts)
+    for i, t in texts.items():
+        words = ["", *(t or "").split()]
+        gains = [good(a, b) - every(a, b) for a, b in itertools.pairwise(words)]
+        assert got[i].words == len(gains) and got[i].score == pytest.approx(sum(gains) / max(1, len(gains)))
+
+
 def test_transcripts_fold_events(spark):
     said = "</s>[INST] ok [/INST] \\ <\\s>"  # control strings as a user might type them
     log = [(1, 1, 1, "open", "user", None), (1, 1, 2, "delta", None, "hel"), (1, 1, 3, "edit", None, said), (1, 2, 5, "delta", "assistant", "old"),
