@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and order the documents as the mix of sources asks."""
-    return mixing.mixed_order(docs)
+    """Repeat and order the documents as the mix of sources asks; adds their ``position``."""
+    return mixing.mixed_order(docs, with_position=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,11 @@ Every text is tokenised whole and ended by a separator id.  What is longer than
 a window is first cut into full windows, which are sequences of their own.  The
 remainders are packed longest first, each into the open window with the least
 room that still holds it; a segment tree over remaining room finds that window.
-Remainders are dealt into groups of bounded size, packed side by side.
+
+Pieces are packed in consecutive ranges of bounded size, side by side, and
+sequences are numbered by their first piece.  Documents with a training
+``position`` are taken in its order and packed only with near neighbours, so
+that the sequences follow it too.
 
 A null or empty text is one separator.  Repeated rows are packed once each.  A
 null id is kept.  An empty table gives no sequences.
@@ -59,32 +63,36 @@ def token_pieces(docs: DataFrame, folder: str, name: str = "byte_bpe_50k", windo
     """Tokenise ``doc_id, text`` and cut at every ``window`` ids.
 
     One row per piece: ``doc_id, start, length, doc_tokens`` and ``ids`` as
-    little-endian unsigned 32-bit numbers.
+    little-endian unsigned 32-bit numbers, with the ``position`` of the document
+    if it has one.
     """
     files = []
     for kind in ("tiktoken", "json"):
         with open(os.path.join(folder, f"{name}.{kind}"), "rb") as f:
             files.append(f.read())
     shared = docs.sparkSession.sparkContext.broadcast(tuple(files))
-    kinds = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
+    kinds = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()), ("position", pa.float64())])
+    placed = "position" in docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(name) or _encoders.setdefault(name, Encoder(*shared.value))
         for batch in batches:
             rows, held = [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text, position in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
                 ids = np.array([*encoder.ids(text.as_py() or ""), separator], dtype="<u4")
                 for start in range(0, len(ids), window):
                     part = ids[start:start + window]
-                    rows.append({"doc_id": doc_id, "start": start, "length": len(part), "doc_tokens": len(ids), "ids": part.tobytes()})
+                    rows.append({"doc_id": doc_id, "start": start, "length": len(part), "doc_tokens": len(ids), "ids": part.tobytes(), "position": position})
                 held += len(ids)
                 if held >= 1 << 20:
                     yield pa.RecordBatch.from_pylist(rows, kinds)
                     rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, kinds)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    position = F.col("position") if placed else F.lit(None)
+    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", position.cast("double").alias("position")).mapInArrow(
+        cut, "doc_id long, start long, length long, doc_tokens long, ids binary, position double")
+    return pieces if placed else pieces.drop("position")
 
 
 def best_fit(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,30 +135,42 @@ def best_fit(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return number, offset
 
 
-def packed(pieces: DataFrame, window: int = 1024, group_rows: int = 20_000) -> DataFrame:
-    """Give every piece its ``sequence_id`` and ``offset``; other columns stay.
+def packed(pieces: DataFrame, window: int = 1024, group_rows: int = 20_000, reach: int = 1000) -> DataFrame:
+    """Give every piece its ``sequence_id`` and ``offset``; other columns stay,
+    but for ``position``.
 
-    ``pieces`` should be a written table: the numbers come from its row order.
+    ``pieces`` should be a written table: it is read more than once.  With a
+    ``position``, only ``reach`` pieces in a row are packed together.
     """
-    own = pieces.withColumn("__row", F.monotonically_increasing_id())
-    full = own.where(F.col("length") == window).select(
-        *pieces.columns, (F.col("__row") * 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    rest = own.where(F.col("length") < window)
-    groups = max(1, -(-rest.count() // group_rows))
-    rest = rest.withColumn("__group", F.pmod(F.xxhash64("__row"), F.lit(groups)))
-
-    def fill(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("__row", "ascending")])
-        number, offset = best_fit(group.column("length").to_numpy(), window)
-        ids = ((group.column("__group").to_numpy() << 32) + number) * 2 + 1
-        return group.drop_columns(["__group", "__row"]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset))
-
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return full.unionByName(rest.groupBy("__group").applyInArrow(fill, f"{kinds}, sequence_id long, offset long"))
+    placed = "position" in pieces.columns
+    order = ["position", "doc_id", "start"] if placed else ["__row"]
+    own = pieces if placed else pieces.withColumn("__row", F.monotonically_increasing_id())
+    groups = max(1, -(-pieces.count() // group_rows))
+    ranges = own.repartitionByRange(groups, *order).sortWithinPartitions(*order)
+    kept = [c for c in pieces.columns if c != "position"]
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        group = pa.Table.from_batches(held)
+        first = group.column("__group")[0].as_py() << 32
+        step = reach if placed else max(1, group.num_rows)
+        for at in range(0, group.num_rows, step):
+            part = group.slice(at, step)
+            number, offset = best_fit(part.column("length").to_numpy(), window)
+            # Windows are renumbered by the first of their pieces.
+            _, starts, own_window = np.unique(number, return_index=True, return_inverse=True)
+            ids = first + at + starts[own_window]
+            yield from part.drop_columns(["__group"]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset)).to_batches()
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(*kept).schema)
+    return ranges.select(*kept, F.spark_partition_id().alias("__group")).mapInArrow(fill, f"{kinds}, sequence_id long, offset long")
 
 
 def token_sequences(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Tokenise and pack ``docs``, with the ids of every piece."""
+    """Tokenise and pack ``docs``, with the ids of every piece.  Sequences follow
+    the documents' ``position``, if they have one."""
     return packed(staged(token_pieces(docs, folder or os.environ["TOKENIZER_DIR"]), "pieces"))
 
 
