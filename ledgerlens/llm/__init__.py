@@ -13,4 +13,5 @@ that applies it to a whole table of that folder:
 * ``toxicity``   sentence-level toxicity learned from document labels
 * ``chat``       chat transcripts folded from event logs
 * ``extraction`` main text of web pages by per-host wrappers
+* ``repeats``    periodic runs of words within a text
 """
