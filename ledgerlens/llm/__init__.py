@@ -14,5 +14,6 @@ that applies it to a whole table of that folder:
 * ``chat``       chat transcripts folded from event logs
 * ``extraction`` main text of web pages by per-host wrappers
 * ``repeats``    periodic runs of words within a text
+* ``alignment``  tokens of two tokenizers matched to each other
 * ``decontamination`` benchmark passages found by a positional index
 """
