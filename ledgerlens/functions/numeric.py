@@ -55,9 +55,9 @@ def exact_sum(col: Column, over: WindowSpec | None = None) -> Column:
     return _sum_parts(F.when(~large, value).cast(EXACT), F.when(large, value), over)
 
 
-def merged_sum(total: Column) -> Column:
+def merged_sum(total: Column, over: WindowSpec | None = None) -> Column:
     """Sum of sums made by ``exact_sum``."""
-    return _sum_parts(total["exact"], total["large"], None)
+    return _sum_parts(total["exact"], total["large"], over)
 
 
 def _sum_parts(small: Column, large: Column, over: WindowSpec | None) -> Column:

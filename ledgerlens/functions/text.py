@@ -20,8 +20,8 @@ OUTER_WHITESPACE = rf"^{_WS}+|{_WS}+$"
 ANY_WHITESPACE = rf"{_WS}+"
 
 # A number as typed in a sales file or request: sign, digits, fraction,
-# exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# exponent, and nothing after it, not even a line break.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def strip_unicode(col: Column) -> Column:

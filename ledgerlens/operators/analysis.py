@@ -84,15 +84,16 @@ def duplicate_batches(batches: DataFrame, lines: DataFrame) -> DataFrame:
                     F.col("_o.batch_id").alias("original_batch_id"),
                     F.col("_o.received_at").alias("_orig_at"))
             .where(F.col("batch_id") != F.col("original_batch_id")))
-    mine = lines.select("batch_id", "row_no", *LINE_FIELDS)
-    theirs = lines.select(F.col("batch_id").alias("original_batch_id"), "row_no",
-                          *[F.col(c).alias(f"_o_{c}") for c in LINE_FIELDS])
+    # Equal lines are counted, so that a repeated row number does no harm.
+    mine = lines.groupBy("batch_id", "row_no", *LINE_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+    theirs = mine.select(F.col("batch_id").alias("original_batch_id"), "row_no", F.col("_copies").alias("_o_copies"),
+                         *[F.col(c).alias(f"_o_{c}") for c in LINE_FIELDS])
     pairs = cand.select("batch_id", "original_batch_id").join(mine, "batch_id").join(
         theirs, ["original_batch_id", "row_no"])
-    same = F.lit(True)
+    same = F.col("_copies") == F.col("_o_copies")
     for c in LINE_FIELDS:
         same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    matched = pairs.where(same).groupBy("batch_id").agg(F.count(F.lit(1)).alias("_m"))
+    matched = pairs.where(same).groupBy("batch_id").agg(F.sum("_copies").alias("_m"))
     out = cand.join(matched, "batch_id").where(F.col("_m") == F.col("_n"))
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("_orig_at")) / F.lit(1_000_000))
     return out.select("batch_id", "original_batch_id", delay.cast("bigint").alias("delay_seconds"))

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder``: ``<table>.parquet``, a
@@ -27,16 +33,16 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
      .partitionBy("epoch").parquet(path))
 
 
-def earlier_epochs(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
-    """Rows written by micro-batches before ``epoch_id``; None before the
-    first write."""
+def previous_epoch(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
+    """Rows written by the micro-batch before ``epoch_id``; None if it wrote none.
+
+    Only that one partition is opened, however many there are."""
     try:
-        df = spark.read.parquet(path)
-    except AnalysisException as exc:  # an empty or not yet created table
+        return spark.read.parquet(os.path.join(path, f"epoch={epoch_id - 1}"))
+    except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    return df.where(F.col("epoch") < epoch_id)
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -50,10 +56,22 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def run_available(stream: DataFrame, process, checkpoint: str, name: str) -> None:
+def run_available(stream: DataFrame, process, checkpoint: str, name: str, mode: str = "append") -> None:
     """Run ``process(batch_df, epoch_id)`` over everything available now,
-    resuming from ``checkpoint``, and wait for it to finish."""
-    query = (stream.writeStream.queryName(name).foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    resuming from ``checkpoint``, and wait for it to finish.
+
+    What a stream remembers by key lies in a RocksDB store that saves only the
+    changes of each micro-batch, so a late one costs no more than an early one.
+    """
+    conf = stream.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
+    try:
+        query = (stream.writeStream.queryName(name).outputMode(mode).foreachBatch(process)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     query.awaitTermination()

@@ -3,7 +3,9 @@ or rejection, once, even when it is delivered again.
 
 Per micro-batch: the batch's deliveries are reduced to one row per request
 (its earliest delivery), requests already answered by an earlier micro-batch
-are dropped, and the rest are checked, exploded and summarised.  Outputs:
+are dropped, and the rest are checked, exploded and summarised.  Which requests
+were answered is kept in the stream's state by their id, so no earlier output is
+read again.  Outputs:
 
 - ``reports``: one row per request (status, reason, detail, totals);
 - ``quarantine``: rejected requests with reason, detail, first delivery time
@@ -20,9 +22,12 @@ are dropped, and the rest are checked, exploded and summarised.  Outputs:
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.numeric import exact_sum, merged_sum, sum_value
 from ..functions.times import utc_hour
@@ -32,7 +37,7 @@ from ..plans.ledger import company_lines, lookup_table, top_companies, top_lines
 from ..plans.payloads import BY, REPORT_COLUMNS, reports_from_checked
 from ..session import job_folder
 from ..sources import payloads as pl
-from .common import earlier_epochs, file_stream, read_output, run_available, write_epoch
+from .common import file_stream, previous_epoch, read_output, run_available, write_epoch
 
 # A request whose send time is more than this far behind the newest send
 # time seen before it is dropped from the event-time windows.
@@ -54,6 +59,30 @@ OUTPUTS = {
 }
 
 
+REQUEST = "payload_id long, first_received_at timestamp, sent_at timestamp, body string"
+
+
+def new_requests(payloads: DataFrame) -> DataFrame:
+    """The first delivery of every request in a stream of deliveries.
+
+    Of several in one micro-batch the earliest counts; what comes in later
+    micro-batches is dropped.
+    """
+    def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        earliest = None
+        for frame in frames:
+            if not state.exists:
+                row = frame.nsmallest(1, "received_at")
+                if earliest is None or row["received_at"].iloc[0] < earliest["received_at"].iloc[0]:
+                    earliest = row
+        if earliest is not None:
+            state.update((True,))
+            yield earliest.rename(columns={"received_at": "first_received_at"})
+
+    return (payloads.select("payload_id", "received_at", "sent_at", "body").groupBy("payload_id")
+            .applyInPandasWithState(first, REQUEST, "answered boolean", "append", GroupStateTimeout.NoTimeout))
+
+
 class PayloadStream:
     """Paths and the micro-batch function of one payload stream job."""
 
@@ -66,12 +95,9 @@ class PayloadStream:
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
-        requests = pl.distinct_payloads(batch)
-        answered = earlier_epochs(spark, self.path("reports"), epoch_id)
-        if answered is not None:
-            requests = requests.join(answered.select("payload_id"), "payload_id", "left_anti")
+    def process(self, requests: DataFrame, epoch_id: int) -> None:
+        # The rows come out of the stream's state: read them once.
+        requests = requests.persist()
         checked = pl.checked_payloads(requests.select(
             "payload_id", F.col("first_received_at").alias("received_at"), "sent_at", "body")).persist()
         try:
@@ -94,17 +120,17 @@ class PayloadStream:
             self._late(checked, lines, epoch_id)
         finally:
             checked.unpersist()
+            requests.unpersist()
 
     def _running_totals(self, lines: DataFrame, epoch_id: int) -> None:
         batch = lines.groupBy("COMPANY").agg(
             F.count(F.lit(1)).alias("lines"),
             *[exact_sum(F.col(c)).alias(n) for c, n in TOTAL_SUMS.items()],
             F.count_distinct("payload_id").alias("payloads"))
-        previous = earlier_epochs(self.spark, self.path("running_totals"), epoch_id)
+        # Every version holds all companies so far, so the last one is enough.
+        previous = previous_epoch(self.spark, self.path("running_totals"), epoch_id)
         if previous is not None:
-            last = previous.agg(F.max("epoch")).first()[0]
-            if last is not None:
-                batch = batch.unionByName(previous.where(F.col("epoch") == last).drop("epoch"))
+            batch = batch.unionByName(previous)
         totals = batch.groupBy("COMPANY").agg(
             F.sum("lines").alias("lines"), *[merged_sum(F.col(n)).alias(n) for n in TOTAL_SUMS.values()],
             F.sum("payloads").alias("payloads"))
@@ -134,7 +160,6 @@ class PayloadStream:
         inside each bucket) plus the maximum of all earlier buckets (a tiny
         table) plus the maximum carried over from earlier micro-batches, so
         no single task has to see the whole batch in order."""
-        spark = self.spark
         event = F.coalesce(F.col("sent_at"), F.col("first_received_at"))
         req = checked.select("payload_id", "first_received_at", event.alias("_event"),
                              F.col("reason").isNull().alias("_ok"))
@@ -148,7 +173,7 @@ class PayloadStream:
         before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         prefix = F.broadcast(per_bucket.select("_b", F.max("_bm").over(before).alias("_m_before")))
         req = req.join(prefix, "_b", "left")
-        previous = earlier_epochs(spark, self.path("late_state"), epoch_id)
+        previous = previous_epoch(self.spark, self.path("late_state"), epoch_id)
         carried = None
         if previous is not None:
             carried = previous.agg(F.max("max_event")).first()[0]
@@ -178,7 +203,7 @@ def run_payload_stream(spark: SparkSession, folder: str, out_dir: str | None = N
     out_dir = out_dir or job_folder(spark, "payload_stream")
     checkpoint = checkpoint or os.path.join(out_dir, "_checkpoint")
     job = PayloadStream(spark, folder, out_dir)
-    run_available(file_stream(spark, folder, "payloads", files_per_batch), job.process, checkpoint,
+    run_available(new_requests(file_stream(spark, folder, "payloads", files_per_batch)), job.process, checkpoint,
                   "payload_stream")
     return out_dir
 

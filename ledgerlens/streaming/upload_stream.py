@@ -1,7 +1,7 @@
 """Ingest uploaded sales files as they arrive, exactly once.
 
-Per micro-batch: files already handled by an earlier micro-batch are
-dropped, the rest are read (CSV and workbooks), accepted rows are appended
+Files already handled by an earlier micro-batch are dropped by the stream, which
+keeps their ids in its state.  Per micro-batch, the rest are read (CSV and workbooks), accepted rows are appended
 to the ``lines`` table and every rejected file (unsupported types included)
 goes to ``quarantine`` with its reason.  Both are written per micro-batch
 with partition overwrite, so a replay after a failure does not duplicate
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import job_folder
 from ..sources import uploads as up
-from .common import earlier_epochs, file_stream, read_output, run_available, write_epoch
+from .common import file_stream, read_output, run_available, write_epoch
 
 LINES_SCHEMA = ("file_id long, row_no int, HSNCODE string, ITNAME string, QTY double, TAXBLEAMT double,"
                 " GST double")
@@ -31,11 +31,7 @@ class UploadStream:
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        files = batch.dropDuplicates(["file_id"])
-        done = earlier_epochs(self.spark, self.path("handled"), epoch_id)
-        if done is not None:
-            files = files.join(done.select("file_id"), "file_id", "left_anti")
+    def process(self, files: DataFrame, epoch_id: int) -> None:
         files = files.persist()
         try:
             outcomes = up.file_outcomes(files)
@@ -51,7 +47,7 @@ def run_upload_stream(spark: SparkSession, folder: str, out_dir: str | None = No
     out_dir = out_dir or job_folder(spark, "upload_stream")
     checkpoint = checkpoint or os.path.join(out_dir, "_checkpoint")
     job = UploadStream(spark, out_dir)
-    run_available(file_stream(spark, folder, "upload_files", files_per_batch), job.process, checkpoint,
+    run_available(file_stream(spark, folder, "upload_files", files_per_batch).dropDuplicates(["file_id"]), job.process, checkpoint,
                   "upload_stream")
     return out_dir
 
