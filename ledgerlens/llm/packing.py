@@ -6,11 +6,11 @@ remainders are packed longest first, each into the open window with the least
 room that still holds it; a segment tree over remaining room finds that window.
 
 Pieces are packed in consecutive ranges of bounded size, side by side, and
-sequences are numbered by their first piece.  Documents with a training
-``position`` are taken in its order and packed only with near neighbours, so
-that the sequences follow it too.
+sequences are numbered by their first piece.  If the caller names a column with
+the training order, documents are taken in it and packed only with near neighbours,
+so that the sequences follow it too.
 
-A null or empty text is one separator.  Repeated rows are packed once each.  A
+Other columns are ignored, whatever their names.  A null or empty text is one separator.  Repeated rows are packed once each.  A
 null id is kept.  An empty table gives no sequences.
 """
 
@@ -59,12 +59,13 @@ class Encoder:
         return self.full.encode(text, add_special_tokens=False).ids
 
 
-def token_pieces(docs: DataFrame, folder: str, name: str = "byte_bpe_50k", window: int = 1024, separator: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, folder: str, name: str = "byte_bpe_50k", window: int = 1024, separator: int = 0,
+                 order: str | None = None) -> DataFrame:
     """Tokenise ``doc_id, text`` and cut at every ``window`` ids.
 
     One row per piece: ``doc_id, start, length, doc_tokens`` and ``ids`` as
-    little-endian unsigned 32-bit numbers, with the ``position`` of the document
-    if it has one.
+    little-endian unsigned 32-bit numbers, with the document's place in
+    the training order, ``position``, if the column ``order`` holds it.
     """
     files = []
     for kind in ("tiktoken", "json"):
@@ -72,7 +73,6 @@ def token_pieces(docs: DataFrame, folder: str, name: str = "byte_bpe_50k", windo
             files.append(f.read())
     shared = docs.sparkSession.sparkContext.broadcast(tuple(files))
     kinds = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()), ("position", pa.float64())])
-    placed = "position" in docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(name) or _encoders.setdefault(name, Encoder(*shared.value))
@@ -89,10 +89,10 @@ def token_pieces(docs: DataFrame, folder: str, name: str = "byte_bpe_50k", windo
                     rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, kinds)
 
-    position = F.col("position") if placed else F.lit(None)
+    position = F.col(order) if order else F.lit(None)
     pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", position.cast("double").alias("position")).mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary, position double")
-    return pieces if placed else pieces.drop("position")
+    return pieces if order else pieces.drop("position")
 
 
 def best_fit(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,10 +168,10 @@ def packed(pieces: DataFrame, window: int = 1024, group_rows: int = 20_000, reac
     return ranges.select(*kept, F.spark_partition_id().alias("__group")).mapInArrow(fill, f"{kinds}, sequence_id long, offset long")
 
 
-def token_sequences(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def token_sequences(docs: DataFrame, folder: str | None = None, order: str | None = None) -> DataFrame:
     """Tokenise and pack ``docs``, with the ids of every piece.  Sequences follow
-    the documents' ``position``, if they have one."""
-    return packed(staged(token_pieces(docs, folder or os.environ["TOKENIZER_DIR"]), "pieces"))
+    the column ``order``, if one is named."""
+    return packed(staged(token_pieces(docs, folder or os.environ["TOKENIZER_DIR"], order=order), "pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,3 +21,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python workers take ``rows`` rows at a time from here on.
+
+    Rows that hold whole texts are large: the session's usual number of them,
+    in several copies on both sides, is more than an executor may have left.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

@@ -36,8 +36,8 @@ SENTENCE = re.compile(r"[\n\r]+|(?<=[.!?。！？])\s+")
 EDGES = ".,;:!?\"'()[]{}<>*_-…«»“”‘’¿¡"
 
 
-#: Most features counted at a time while the vocabulary is chosen.
-MOST_FEATURES = 400_000
+#: Cells of the table that tells which features may be common enough to count.
+CELLS = 1 << 22
 #: Lengths of the word beginnings that serve as stems.
 STEMS = (4, 5, 6)
 
@@ -99,15 +99,20 @@ def fit(texts: list[str | None], toxic: list[int], min_documents: int = 4, round
     if not len(y) or y.min() == y.max():
         return SentenceModel()
     words = lambda text: {w.strip(EDGES) for w in text.lower().split()} - {""}
+    held = lambda text: {f for w in words(text or "") for f in features(w)}
+    # Most features are in one or two documents.  A cell counts all features that
+    # fall on it, so a feature whose cell stays low is rare for certain; only the
+    # others are counted by name, exactly.
+    cells = np.zeros(CELLS, dtype=np.int32)
+    for text in texts:
+        own = held(text)
+        np.add.at(cells, np.fromiter((hash(f) % CELLS for f in own), np.int64, len(own)), 1)
     spread, bad = Counter(), Counter()
     for text, label in zip(texts, y, strict=True):
-        own = {f for w in words(text or "") for f in features(w)}
+        own = [f for f in held(text) if cells[hash(f) % CELLS] >= min_documents]
         spread.update(own)
         if label:
             bad.update(own)
-        if len(spread) > MOST_FEATURES:  # those seen once so far are almost all noise
-            spread = Counter({f: n for f, n in spread.items() if n > 1})
-            bad = Counter({f: n for f, n in bad.items() if f in spread})
     share = y.mean()
     number = {}
     for f, n in spread.items():

@@ -134,7 +134,7 @@ def test_packing_keeps_every_token(docs):
 def test_sequences_follow_the_training_order(spark):
     rows = [(i, prose(i, 20 + i % 50), i / 3000) for i in range(3000)]
     docs = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "doc_id long, text string, position double").repartition(5)
-    got = sorted(packing.token_sequences(docs).collect(), key=lambda r: (r.sequence_id, r.offset))
+    got = sorted(packing.token_sequences(docs, order="position").collect(), key=lambda r: (r.sequence_id, r.offset))
     assert sorted(r.doc_id for r in got) == list(range(3000))
     assert all(abs(r.doc_id - i) <= 1000 for i, r in enumerate(got))
     firsts = [min(r.doc_id for r in own) for _, own in itertools.groupby(got, key=lambda r: r.sequence_id)]
