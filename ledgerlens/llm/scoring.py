@@ -5,13 +5,19 @@ all documents.  Both are bigram models over every word of the corpus, smoothed
 alike.  A document's score is the mean, over its words, of the log-probability
 that the target gives above the background's: higher means closer to the target.
 
+The models are matched.  Neither has seen the document it scores: the document's
+own counts are taken out of both, so that a good document scores as it would if
+nobody had labelled it.  And both stand for equal amounts of text: background
+counts, taken over the whole corpus, are scaled to the size of the target.
+
 The models have no size limit, so no machine holds them whole.  Documents are
 dealt into bundles of bounded size, and the counted words and bigrams into
 shares.  Each bundle sends its own counts to the shares, once per word or bigram
 however often it occurs, and gets the sums over all bundles back.
 
 Null and empty texts have no words and score 0.  Repeated rows count and score
-each.  Without target documents every score is 0.
+each.  Where no other document is left in the target, the score is 0.  An empty
+table gives no rows.  Other columns are never read, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ import itertools
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +121,14 @@ def summed(counts: DataFrame) -> DataFrame:
         add, "bundle int, share int, counts binary, different long, words long, target_words long")
 
 
-def log_probabilities(pair: np.ndarray, before: np.ndarray, word: np.ndarray, words: int, different: int, prior: float = 8.0) -> np.ndarray:
+def own_counts(of: np.ndarray, keys: np.ndarray, wanted: np.ndarray, wanted_of: np.ndarray, size: int) -> np.ndarray:
+    """How often text ``wanted_of[i]`` holds key number ``wanted[i]``; text
+    ``of[j]`` holds number ``keys[j]``, and all numbers are below ``size``."""
+    held, times = np.unique(of * size + keys, return_counts=True)
+    return times[np.searchsorted(held, wanted_of * size + wanted)]
+
+
+def log_probabilities(pair: np.ndarray, before: np.ndarray, word: np.ndarray, words: np.ndarray, different: int, prior: float = 8.0) -> np.ndarray:
     """Smoothed log-probabilities of words after others, from their counts: the
     bigram share with ``prior`` words' worth of the word's own share mixed in.
     What the words leave over is the chance that the text ends."""
@@ -135,21 +149,38 @@ def scored(docs: DataFrame, good_ids: DataFrame, bundle_bytes: int = 4 << 20) ->
     good = good_ids.where("doc_id IS NOT NULL").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct().select("doc_id", bundle)
     sums = summed(counted(dealt, good, shares))
 
+    told = sums.unionByName(good.withColumnRenamed("doc_id", "target"), allowMissingColumns=True)
+
     def score(own: pa.Table, told: pa.Table) -> pa.Table:
+        if not own.num_rows:
+            return pa.table({"doc_id": own.column("doc_id"), "words": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         word, before, pair, lengths = grams(own.column("text"))
-        everywhere, in_target = np.hstack([unsqueezed(x, 2) for x in told.sort_by("share").column("counts").to_pylist()])
+        targets = set(told.column("target").drop_null().to_pylist())
+        told = told.filter(pc.is_valid(told.column("share"))).sort_by("share")
+        everywhere, in_target = np.hstack([unsqueezed(x, 2) for x in told.column("counts").to_pylist()]).astype(float)
         different, words, target_words = (sum(told.column(x).to_pylist()) for x in ("different", "words", "target_words"))
         keys = np.unique(np.concatenate((word, pair, before)))
-        places = [np.searchsorted(keys, x) for x in (pair, before, word)]
-        gain = np.zeros(len(word))
-        if target_words:
-            gain = log_probabilities(*(in_target[p] for p in places), target_words, different) - log_probabilities(*(everywhere[p] for p in places), words, different)
+        pair, before, word = (np.searchsorted(keys, x) for x in (pair, before, word))
         of = np.repeat(np.arange(len(lengths)), lengths)
+        first = (np.cumsum(lengths) - lengths)[lengths > 0]
+        held, held_of = np.concatenate((word, before[first])), np.concatenate((of, of[first]))
+        own_pair = own_counts(of, pair, pair, of, len(keys))
+        own_before, own_word = (own_counts(held_of, held, x, of, len(keys)) for x in (before, word))
+        marked = np.array([i in targets for i in own.column("doc_id").to_pylist()], dtype=bool)
+        # Words of all other documents, and of those in the target; a text counts the empty word once.
+        size = lengths + (lengths > 0)
+        others, target_others = words - size, target_words - size * marked
+        scale = np.where(others > 0, target_others / np.maximum(others, 1), 0)[of]
+        target = log_probabilities(in_target[pair] - own_pair * marked[of], in_target[before] - own_before * marked[of],
+                                   in_target[word] - own_word * marked[of], target_others[of], different)
+        background = log_probabilities(scale * (everywhere[pair] - own_pair), scale * (everywhere[before] - own_before),
+                                       scale * (everywhere[word] - own_word), target_others[of], different)
+        gain = np.where(target_others[of] > 0, target - background, 0)
         means = np.bincount(of, gain, len(lengths)) / np.maximum(lengths, 1)
         return pa.table({"doc_id": own.column("doc_id"), "words": lengths, "score": means})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return dealt.groupBy("bundle").cogroup(sums.groupBy("bundle")).applyInArrow(score, f"doc_id {kind}, words long, score double")
+    return dealt.groupBy("bundle").cogroup(told.groupBy("bundle")).applyInArrow(score, f"doc_id {kind}, words long, score double")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

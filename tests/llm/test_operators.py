@@ -191,27 +191,41 @@ def test_scores_equal_brute_force_over_all_words(spark):
     texts = {i: " ".join(f"w{int(random.Random(i * 1000 + k).paretovariate(0.15)) % 3000}" for k in range(60)) for i in range(150)} | {150: "", 151: None}
     target = set(range(0, 150, 3))
 
-    def model(ids):
+    def model(ids, size=None):
         word, pair = Counter(), Counter()
         for i in ids:
             words = ["", *(texts[i] or "").split()]
             if words[1:]:
                 word.update(words)
                 pair.update(itertools.pairwise(words))
-        return lambda a, b: math.log((pair[a, b] + 8 * (word[b] + 1) / (word.total() + different)) / (word[a] + 8))
+        total = word.total()
+        share = 1 if size is None else size / total
+        return total, lambda a, b: math.log((share * pair[a, b] + 8 * (share * word[b] + 1) / (share * total + different)) / (share * word[a] + 8))
 
     different = len({w for t in texts.values() for w in (t or "").split()}) + 1
     assert different > 1500
-    good, every = model(target), model(texts)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     got = {r.doc_id: r for r in scoring.scored(docs, spark.createDataFrame([(i,) for i in target], "doc_id long"), bundle_bytes=4000).collect()}
     assert len(got) == len(texts)
     for i, t in texts.items():
+        size, good = model(target - {i})
+        _, every = model(texts.keys() - {i}, size)
         words = ["", *(t or "").split()]
         gains = [good(a, b) - every(a, b) for a, b in itertools.pairwise(words)]
         assert got[i].words == len(gains) and got[i].score == pytest.approx(sum(gains) / max(1, len(gains)))
 
 
+def test_scores_do_not_tell_who_was_labelled(spark):
+    # One distribution, a sixth of it labelled: labelled and other documents score alike.
+    docs = spark.createDataFrame([(i, prose(i, 80), "x") for i in range(600)], "doc_id long, text string, score string")
+    got = {r.doc_id: r.score for r in scoring.scored(docs, spark.createDataFrame([(i,) for i in range(0, 600, 6)], "doc_id long")).collect()}
+    labelled, others = (np.array([s for i, s in got.items() if (i % 6 == 0) == is_labelled]) for is_labelled in (True, False))
+    higher = (labelled[:, None] > others).mean()
+    assert 0.35 < higher < 0.65
+    assert scoring.scored(docs.limit(0), docs.select("doc_id")).count() == 0
+    assert [r.score for r in scoring.scored(docs.where("doc_id = 0"), docs.select("doc_id")).collect()] == [0]
+
+
 def test_transcripts_fold_events(spark):
     said = "</s>[INST] ok [/INST] \\ <\\s>"  # control strings as a user might type them
     log = [(1, 1, 1, "open", "user", None), (1, 1, 2, "delta", None, "hel"), (1, 1, 3, "edit", None, said), (1, 2, 5, "delta", "assistant", "old"),
