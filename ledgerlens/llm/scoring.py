@@ -56,6 +56,15 @@ def grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return word, before, pair & ~np.uint64(1), lengths
 
 
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, sorted, and the place of each key among them."""
+    codes, different = pd.factorize(keys)
+    order = np.argsort(different)
+    places = np.empty(len(order), dtype=np.int64)
+    places[order] = np.arange(len(order))
+    return different[order], places[codes]
+
+
 def squeezed(*columns: np.ndarray) -> bytes:
     """Columns of numbers, mostly small, as a short text of bytes: all first
     bytes, then all second ones and so on, compressed."""
@@ -92,7 +101,7 @@ def counted(docs: DataFrame, good: DataFrame, shares: int) -> DataFrame:
         marked = np.repeat(np.array([i in ids for i in own.column("doc_id").to_pylist()], dtype=bool), lengths)
         first = np.zeros(len(word), dtype=bool)
         first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
-        keys, at = np.unique(np.concatenate((word, pair, before[first])), return_inverse=True)
+        keys, at = ranked(np.concatenate((word, pair, before[first])))
         everywhere = np.bincount(at, minlength=len(keys))
         in_target = np.bincount(at[np.concatenate((marked, marked, marked[first]))], minlength=len(keys))
         parts = [squeezed(np.diff(keys[a:b], prepend=np.uint64(0)), everywhere[a:b].astype("<u8"), in_target[a:b].astype("<u8"))
@@ -110,7 +119,7 @@ def summed(counts: DataFrame) -> DataFrame:
 
     def add(group: pa.Table) -> pa.Table:
         parts = [unsqueezed(x.as_py(), 3) for x in group.column("counts")]
-        keys, at = np.unique(np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts]), return_inverse=True)
+        keys, at = ranked(np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts]))
         sums = np.stack([np.bincount(at, np.concatenate([p[k] for p in parts]), len(keys)) for k in (1, 2)]).astype("<u8")
         single, ends = (keys & np.uint64(1)).astype(bool), np.cumsum([p.shape[1] for p in parts])
         back = [squeezed(*sums[:, at[end - p.shape[1]:end]]) for p, end in zip(parts, ends, strict=True)]
@@ -121,11 +130,10 @@ def summed(counts: DataFrame) -> DataFrame:
         add, "bundle int, share int, counts binary, different long, words long, target_words long")
 
 
-def own_counts(of: np.ndarray, keys: np.ndarray, wanted: np.ndarray, wanted_of: np.ndarray, size: int) -> np.ndarray:
-    """How often text ``wanted_of[i]`` holds key number ``wanted[i]``; text
-    ``of[j]`` holds number ``keys[j]``, and all numbers are below ``size``."""
-    held, times = np.unique(of * size + keys, return_counts=True)
-    return times[np.searchsorted(held, wanted_of * size + wanted)]
+def own_counts(held: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How often each of ``wanted`` stands in ``held``."""
+    codes, _ = pd.factorize(np.concatenate((held, wanted)))
+    return np.bincount(codes[:len(held)], minlength=codes.max(initial=-1) + 1)[codes[len(held):]]
 
 
 def log_probabilities(pair: np.ndarray, before: np.ndarray, word: np.ndarray, words: np.ndarray, different: int, prior: float = 8.0) -> np.ndarray:
@@ -159,13 +167,15 @@ def scored(docs: DataFrame, good_ids: DataFrame, bundle_bytes: int = 4 << 20) ->
         told = told.filter(pc.is_valid(told.column("share"))).sort_by("share")
         everywhere, in_target = np.hstack([unsqueezed(x, 2) for x in told.column("counts").to_pylist()]).astype(float)
         different, words, target_words = (sum(told.column(x).to_pylist()) for x in ("different", "words", "target_words"))
-        keys = np.unique(np.concatenate((word, pair, before)))
-        pair, before, word = (np.searchsorted(keys, x) for x in (pair, before, word))
+        keys, places = ranked(np.concatenate((pair, before, word)))
+        pair, before, word = np.split(places, 3)
         of = np.repeat(np.arange(len(lengths)), lengths)
         first = (np.cumsum(lengths) - lengths)[lengths > 0]
-        held, held_of = np.concatenate((word, before[first])), np.concatenate((of, of[first]))
-        own_pair = own_counts(of, pair, pair, of, len(keys))
-        own_before, own_word = (own_counts(held_of, held, x, of, len(keys)) for x in (before, word))
+        # Keys told apart by text, to count what each text holds itself.
+        in_text = of * len(keys)
+        own_pair = own_counts(in_text + pair, in_text + pair)
+        held = np.concatenate((in_text + word, (in_text + before)[first]))
+        own_before, own_word = (own_counts(held, in_text + x) for x in (before, word))
         marked = np.array([i in targets for i in own.column("doc_id").to_pylist()], dtype=bool)
         # Words of all other documents, and of those in the target; a text counts the empty word once.
         size = lengths + (lengths > 0)

@@ -49,6 +49,20 @@ def test_exact_duplicates(spark, docs):
     assert exact.mark_duplicates(docs.limit(0), exact.new_index(spark)).count() == 0
 
 
+def test_digest_index_survives_reopening_and_retries(spark):
+    path = job_folder(spark, "reopened-index")
+    docs = spark.createDataFrame([(i, f"text {i % 20}", "a", "x") for i in range(40)], DOCS)
+    # The job dies after its digests were stored: its documents are never written.
+    exact.drop_duplicates(docs, exact.DigestIndex(spark, path, 8), "monday")
+    tables = len(spark.catalog.listTables())
+    for buckets in (8, 2, 32):
+        index = exact.DigestIndex(spark, path, buckets)
+        assert index.buckets == 8
+        assert sorted(r.doc_id for r in exact.drop_duplicates(docs, index, "monday").collect()) == list(range(20, 40))
+        assert exact.drop_duplicates(docs, index, "tuesday").count() == 0
+    assert index.rows().count() == 20 and len(spark.catalog.listTables()) == tables
+
+
 def test_mix_meets_targets(spark, docs):
     big = spark.createDataFrame([(i, prose(i, 5 + i % 40), f"s{min(i % 7, 4)}", "x") for i in range(600)], DOCS)
     mixed, taken = mixing.curriculum(mixing.numbered(big))
