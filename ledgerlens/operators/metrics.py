@@ -38,17 +38,19 @@ def _attach_group_stats(lines: DataFrame, stats: DataFrame, by: Sequence[str]) -
     return lines.withColumns({c: stats.select(c).scalar() for c in stats.columns})
 
 
-def minmax_normalize(lines: DataFrame, columns: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+def minmax_normalize(lines: DataFrame, columns: dict[str, str], by: Sequence[str] = (),
+                     source: DataFrame | None = None) -> DataFrame:
     """Scale each source column to [0, 1] by the group's minimum and maximum.
 
     ``columns`` maps a source column to its output column.  Minimum and
     maximum are taken over non-null, finite values; a zero range or a null
-    value gives NULL.
+    value gives NULL.  They are read from ``source``, the same lines before
+    costly steps, where that is given.
     """
     aggs = []
     for i, src in enumerate(columns):
         aggs += [F.min(finite(F.col(src))).alias(f"_mn{i}"), F.max(finite(F.col(src))).alias(f"_mx{i}")]
-    stats = lines.groupBy(*by).agg(*aggs)
+    stats = (lines if source is None else source).groupBy(*by).agg(*aggs)
     out = _attach_group_stats(lines, stats, by)
     out = out.withColumns({
         dst: safe_divide(finite(F.col(src)) - F.col(f"_mn{i}"), F.col(f"_mx{i}") - F.col(f"_mn{i}"))
@@ -58,12 +60,12 @@ def minmax_normalize(lines: DataFrame, columns: dict[str, str], by: Sequence[str
 
 def performance_score(lines: DataFrame, by: Sequence[str] = (),
                       weights: tuple[float, float] = SCORE_WEIGHTS,
-                      out: str = "PERFORMANCE_SCORE") -> DataFrame:
+                      out: str = "PERFORMANCE_SCORE", source: DataFrame | None = None) -> DataFrame:
     """0..100 score from min-max scaled amount and quantity.
 
     ``(REVENUE_NORM * w_amount + QTY_NORM * w_qty) * 100``; NULL when either
     scaled value is NULL.
     """
-    scaled = minmax_normalize(lines, {"TAXBLEAMT": "_rn", "QTY": "_qn"}, by)
+    scaled = minmax_normalize(lines, {"TAXBLEAMT": "_rn", "QTY": "_qn"}, by, source)
     score = (F.col("_rn") * F.lit(weights[0]) + F.col("_qn") * F.lit(weights[1])) * F.lit(100.0)
     return scaled.withColumn(out, score).drop("_rn", "_qn")

@@ -8,10 +8,10 @@ A window over all lines ordered by value would move every line to one task,
 and one hot value would overload whichever task holds it.  Instead:
 
 1. lines are pre-aggregated to one row per ``(group, value)`` with its count,
-   so a hot value becomes a single row;
-2. values are cut into buckets at approximate quantiles of the column (the
-   cut points only balance the work; any monotone bucketing gives the same
-   answer);
+   so a hot value becomes a single row; these counts are written once;
+2. distinct values are cut into buckets of about equal size at approximate
+   quantiles (the cut points only balance the work; any monotone bucketing
+   gives the same answer), as many as their number asks for;
 3. a running count inside each ``(group, bucket)`` plus the count of all
    earlier buckets (a tiny table) gives ``L`` for every value;
 4. the ranks are joined back to the lines on ``(group, value)``.
@@ -19,6 +19,7 @@ and one hot value would overload whichever task holds it.  Instead:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,9 +27,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
 from ..functions.numeric import finite
+from .stages import staged
 
-DEFAULT_BUCKETS = 256
-QUANTILE_ERROR = 0.002
+VALUES_PER_BUCKET = 1 << 16
 
 
 def _clean_value(col: Column) -> Column:
@@ -46,27 +47,30 @@ def with_bucket(df: DataFrame, value_col: str, out: str, cuts: list[float]) -> D
     return bucketizer.transform(df).withColumn(out, F.col(out).cast("int"))
 
 
-def value_cut_points(df: DataFrame, value: Column, buckets: int = DEFAULT_BUCKETS) -> list[float]:
+def value_cut_points(df: DataFrame, value: Column, buckets: int) -> list[float]:
     """Approximate quantile cut points of a column (one pass, small result)."""
+    if buckets < 2:
+        return []
     probs = [i / buckets for i in range(1, buckets)]
     vals = df.select(_clean_value(value).alias("_v")).where(F.col("_v").isNotNull())
-    cuts = vals.approxQuantile("_v", probs, QUANTILE_ERROR)
+    cuts = vals.approxQuantile("_v", probs, 0.5 / buckets)
     return sorted(set(float(c) for c in cuts))
 
 
 def value_ranks(df: DataFrame, value: Column, by: Sequence[str] = (),
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """One row per (group, value): ``*by, _v, _c, _below, _n``.
 
     ``_c`` lines hold the value, ``_below`` lines of the group hold a smaller
-    one and ``_n`` lines of the group hold any non-null value.
+    one and ``_n`` lines of the group hold any non-null value.  The number of
+    buckets follows the number of rows unless it is given.
     """
     by = list(by)
-    cuts = value_cut_points(df, value, buckets)
-    counts = (df.select(*by, _clean_value(value).alias("_v"))
-              .where(F.col("_v").isNotNull())
-              .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    counts = with_bucket(counts, "_v", "_b", cuts)
+    counts = staged(df.select(*by, _clean_value(value).alias("_v"))
+                    .where(F.col("_v").isNotNull())
+                    .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")), "value_counts")
+    buckets = buckets or math.ceil(counts.count() / VALUES_PER_BUCKET)
+    counts = with_bucket(counts, "_v", "_b", value_cut_points(counts, F.col("_v"), buckets))
     running = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_c").over(running))
     per_bucket = counts.groupBy(*by, "_b").agg(F.sum("_c").alias("_bt"))
@@ -76,19 +80,20 @@ def value_ranks(df: DataFrame, value: Column, by: Sequence[str] = (),
         *by, "_b",
         F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"),
         F.sum("_bt").over(whole).alias("_n"))
-    if not by:
-        offsets = F.broadcast(offsets)   # at most one row per bucket
     ranked = counts.join(offsets, by + ["_b"])
     return ranked.select(*by, "_v", "_c",
                          (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_below"), "_n")
 
 
 def percentile_rank(df: DataFrame, value_col: str, out: str, by: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the exact percentile rank of ``value_col`` in its group,
-    ties averaged; NULL for a null value."""
+    ties averaged; NULL for a null value.
+
+    ``source`` may give the same lines as they were before costly steps; the
+    ranks are then counted from it instead of repeating those steps."""
     by = list(by)
-    ranks = value_ranks(df, F.col(value_col), by, buckets)
+    ranks = value_ranks(df if source is None else source, F.col(value_col), by, buckets)
     pct = ((F.col("_below") + (F.col("_c") + F.lit(1)) / F.lit(2.0)) / F.col("_n") * F.lit(100.0))
     ranks = ranks.select(*by, "_v", pct.alias(out))
     keyed = df.withColumn("_v", _clean_value(F.col(value_col)))
@@ -98,7 +103,7 @@ def percentile_rank(df: DataFrame, value_col: str, out: str, by: Sequence[str] =
 
 
 def exact_quantile_values(df: DataFrame, value: Column, positions: dict[str, Column],
-                          by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Values at given 1-based ascending positions of each group.
 
     ``positions`` maps an output name to a position expression over ``_n``

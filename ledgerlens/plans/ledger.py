@@ -50,11 +50,16 @@ def ledger_company_lines(spark: SparkSession, folder: str) -> DataFrame:
     return company_lines(sales, lookup_table(spark, folder))
 
 
-def with_ranks_and_score(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add REVENUE_PERCENTILE, QTY_PERCENTILE and PERFORMANCE_SCORE."""
-    out = rk.percentile_rank(lines, "TAXBLEAMT", "REVENUE_PERCENTILE", by)
-    out = rk.percentile_rank(out, "QTY", "QTY_PERCENTILE", by)
-    return mt.performance_score(out, by)
+def with_ranks_and_score(lines: DataFrame, by: Sequence[str] = (), sales: DataFrame | None = None) -> DataFrame:
+    """Add REVENUE_PERCENTILE, QTY_PERCENTILE and PERFORMANCE_SCORE.
+
+    Ranks, minimum and maximum come from the plain ``sales`` behind the lines
+    (the lines themselves unless given), so that no join runs again for them.
+    """
+    sales = lines if sales is None else sales
+    out = rk.percentile_rank(lines, "TAXBLEAMT", "REVENUE_PERCENTILE", by, source=sales)
+    out = rk.percentile_rank(out, "QTY", "QTY_PERCENTILE", by, source=sales)
+    return mt.performance_score(out, by, source=sales)
 
 
 # ------------------------------------------------------------ catalog jobs
@@ -129,8 +134,9 @@ LINE_METRIC_COLUMNS = ["line_id", "COMPANY", "PRICE_PER_UNIT", "GST_AMOUNT", "TO
 
 def line_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every ledger line with company, amounts, percentile ranks and score."""
-    lines = ledger_company_lines(spark, folder)
-    return with_ranks_and_score(lines).select(*LINE_METRIC_COLUMNS)
+    sales = ledger_sales(read_table(spark, folder, "ledger_lines"))
+    lines = company_lines(sales, lookup_table(spark, folder))
+    return with_ranks_and_score(lines, sales=sales).select(*LINE_METRIC_COLUMNS)
 
 
 # ------------------------------------------------------- summary and totals
@@ -275,14 +281,16 @@ def publish_table(df: DataFrame, path: str, parts: dict, spread_by: str | None =
 
 def publish_report(spark: SparkSession, lines: DataFrame, out_dir: str, as_of,
                    by: Sequence[str] = (), order_key: str = "line_id", with_ranks: bool = True,
-                   spread_by: str | None = None, run: int | None = None) -> dict[str, DataFrame]:
+                   spread_by: str | None = None, run: int | None = None,
+                   sales: DataFrame | None = None) -> dict[str, DataFrame]:
     """Write the whole report under ``out_dir/<table>/report_date=<date>/``.
 
     With ``by`` each group is its own ledger.  Every table is computed from
     the written copy of the one it builds on, so the catalog join, the ranks,
     the summary and the top lists are each computed once.  A rerun on the
     same day replaces that day's tables; with ``run`` it adds a version
-    beside the earlier ones (``run=<number>``).  Returns the tables as written.
+    beside the earlier ones (``run=<number>``).  Ranks are counted from the
+    plain ``sales`` behind the lines if given.  Returns the tables as written.
     """
     by = list(by)
     parts = {"report_date": as_of.date() if hasattr(as_of, "date") else as_of}
@@ -294,7 +302,7 @@ def publish_report(spark: SparkSession, lines: DataFrame, out_dir: str, as_of,
         tables[name] = publish_table(df, os.path.join(out_dir, name), parts, spread_by)
         return tables[name]
 
-    written = publish("enriched_lines", with_ranks_and_score(lines, by) if with_ranks else lines)
+    written = publish("enriched_lines", with_ranks_and_score(lines, by, sales) if with_ranks else lines)
     summary = publish("company_summary", sm.companies_by_revenue(sm.company_summary(written, by), by))
     totals = publish("totals", sm.summary_totals(written, by))
     best = publish("top_lines", top_lines(written, by, order_key))
@@ -343,7 +351,8 @@ def ledger_report(spark: SparkSession, folder: str, as_of=None, out_dir: str | N
     """
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     out_dir = out_dir or job_folder(spark, "ledger_report")
-    tables = publish_report(spark, ledger_company_lines(spark, folder), out_dir, as_of)
+    sales = ledger_sales(read_table(spark, folder, "ledger_lines"))
+    tables = publish_report(spark, company_lines(sales, lookup_table(spark, folder)), out_dir, as_of, sales=sales)
     return tables["company_summary"].select(*sm.SUMMARY_COLUMNS, "position")
 
 
