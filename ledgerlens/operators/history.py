@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_sum, finite, merged_sum, price_per_unit, sum_value
 from .analysis import LINE_FIELDS
-from .joins import join_dimension
 
 
 def price_before_sale(lines: DataFrame) -> DataFrame:
@@ -82,7 +81,9 @@ def resent_file_changes(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines that a re-sent file has more or fewer times than its version before.
 
     Versions share a file name and follow each other by arrival.  Only lines of
-    files sent more than once are read on and counted.
+    files sent more than once are read on and counted.  When most files are sent
+    again there are about as many versions as batches, so they are joined like
+    any large table and never shipped whole to every executor.
     """
     versions = Window.partitionBy("file_name").orderBy("received_at", "batch_id")
     pairs = (batches.select("batch_id", F.lag("batch_id").over(versions).alias("previous_batch_id"))
@@ -90,7 +91,7 @@ def resent_file_changes(batches: DataFrame, lines: DataFrame) -> DataFrame:
     side = lambda member, before: F.struct(F.col(member).alias("_member"), F.lit(before).alias("_before"))
     members = pairs.select("*", F.inline(F.array(side("previous_batch_id", True), side("batch_id", False))))
     sent = lines.select(F.col("batch_id").alias("_member"), *LINE_FIELDS)
-    counts = join_dimension(sent, members, ["_member"], "inner").groupBy("batch_id", "previous_batch_id", *LINE_FIELDS).agg(
+    counts = sent.join(members, "_member").groupBy("batch_id", "previous_batch_id", *LINE_FIELDS).agg(
         F.count_if(F.col("_before")).alias("lines_before"), F.count_if(~F.col("_before")).alias("lines_after"))
     return counts.where("lines_before <> lines_after").select(
         "batch_id", "previous_batch_id", *[F.col(c).alias(c.lower()) for c in LINE_FIELDS], "lines_before", "lines_after")

@@ -175,3 +175,17 @@ def test_repeated_batch_with_repeated_row_numbers(spark):
     lines = spark.createDataFrame([row(1, "x"), row(1, "x"), row(1, "y"), row(2, "y"), row(2, "x"), row(2, "x"), row(3, "y"), row(3, "y"), row(3, "x")],
                                   "batch_id long, row_no int, HSNCODE string, ITNAME string, QTY double, TAXBLEAMT double, GST double")
     assert [tuple(r) for r in analysis.duplicate_batches(batches, lines).collect()] == [(2, 1, 86_400)]
+
+
+def test_versions_are_not_shipped_whole(spark):
+    batches = spark.createDataFrame([(1, "a", 1), (2, "a", 2)], "batch_id long, file_name string, received_at long")
+    lines = spark.createDataFrame([(1, "h", "x", 1.0, 2.0, 5.0), (2, "h", "y", 1.0, 2.0, 5.0)],
+                                  "batch_id long, HSNCODE string, ITNAME string, QTY double, TAXBLEAMT double, GST double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = history.resent_file_changes(batches, lines)
+        assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.itname, r.lines_before, r.lines_after) for r in changes.collect()) == [("x", 1, 0), ("y", 0, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
