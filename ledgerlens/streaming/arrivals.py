@@ -27,9 +27,10 @@ def repeated_deliveries(payloads: DataFrame) -> DataFrame:
     on a table and, in update mode, on a stream.  ``changed`` compares digests of
     the bodies' exact text.
     """
-    once = payloads.withColumn("_digest", F.sha2("body", 256)).select("payload_id", "received_at", "_digest").dropDuplicates(["payload_id", "received_at"])
-    counted = once.groupBy("payload_id").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received_at"),
+    sent = payloads.select("payload_id", "received_at", F.sha2("body", 256).alias("_digest"))
+    # One aggregation keeps all that is remembered of a request in one place.
+    counted = sent.groupBy("payload_id").agg(
+        F.size(F.collect_set("received_at")).cast("bigint").alias("deliveries"), F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"), (F.min("_digest") != F.max("_digest")).alias("changed"))
     return counted.where(F.col("deliveries") > 1)
 

@@ -59,3 +59,21 @@ def test_sessions_over_restarts(spark, scratch):
             run.append((at, on))
     got = [tuple(r) for r in arrivals.sessions_so_far(spark, out).collect()]
     assert sorted(got, key=str) == sorted(want, key=str) and len(want) > 10
+
+
+def test_state_has_one_part_per_core_at_most(spark, scratch):
+    land(spark, scratch, "payloads", 0, [(1, START, "[]"), (1, START + datetime.timedelta(hours=1), "[1]")],
+         "payload_id long, received_at timestamp, body string")
+    out = os.path.join(scratch, "out")
+    shuffle = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        arrivals.run_redeliveries(spark, scratch, out_dir=out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+    operators = os.listdir(os.path.join(out, "_checkpoint", "state"))
+    parts = [p for p in os.listdir(os.path.join(out, "_checkpoint", "state", "0")) if p.isdigit()]
+    assert operators == ["0"] and len(parts) == cores
+    assert arrivals.latest_redeliveries(spark, out).first()["deliveries"] == 2
