@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import job_folder
 from ..sources import uploads as up
-from .common import file_stream, read_output, run_available, write_epoch
+from .common import file_stream, read_output, run_available, together, write_epoch, written_epoch
 
 LINES_SCHEMA = ("file_id long, row_no int, HSNCODE string, ITNAME string, QTY double, TAXBLEAMT double,"
                 " GST double")
@@ -32,14 +32,13 @@ class UploadStream:
         return os.path.join(self.out_dir, name)
 
     def process(self, files: DataFrame, epoch_id: int) -> None:
-        files = files.persist()
-        try:
-            outcomes = up.file_outcomes(files)
-            write_epoch(outcomes, self.path("handled"), epoch_id)
-            write_epoch(outcomes.where(F.col("reason").isNotNull()), self.path("quarantine"), epoch_id)
-            write_epoch(up.read_sales(files), self.path("lines"), epoch_id)
-        finally:
-            files.unpersist()
+        files = written_epoch(self.spark, files, self.path("files"), epoch_id)
+        checked = written_epoch(self.spark, up.checked_uploads(files), self.path("checked"), epoch_id)
+        outcomes = written_epoch(self.spark, up.file_outcomes(files, checked), self.path("handled"), epoch_id)
+        together(
+            self.spark,
+            lambda: write_epoch(outcomes.where(F.col("reason").isNotNull()), self.path("quarantine"), epoch_id),
+            lambda: write_epoch(up.accepted_lines(checked), self.path("lines"), epoch_id))
 
 
 def run_upload_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
