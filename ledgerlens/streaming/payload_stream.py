@@ -7,6 +7,7 @@ are dropped, and the rest are checked, exploded and summarised.  Which requests
 were answered is kept in the stream's state by their id, so no earlier output is
 read again.  Outputs:
 
+- ``checked``: the requests with their records and checks, from which the rest is worked out;
 - ``reports``: one row per request (status, reason, detail, totals);
 - ``quarantine``: rejected requests with reason, detail, first delivery time
   and body;
@@ -37,7 +38,7 @@ from ..plans.ledger import company_lines, lookup_table, top_companies, top_lines
 from ..plans.payloads import BY, REPORT_COLUMNS, reports_from_checked
 from ..session import job_folder
 from ..sources import payloads as pl
-from .common import file_stream, previous_epoch, read_output, run_available, write_epoch
+from .common import file_stream, previous_epoch, read_output, run_available, together, write_epoch, written_epoch
 
 # A request whose send time is more than this far behind the newest send
 # time seen before it is dropped from the event-time windows.
@@ -59,6 +60,9 @@ OUTPUTS = {
 }
 
 
+CHECKED_COLUMNS = ["payload_id", "first_received_at", "sent_at", "body", "records", "reason", "detail"]
+LINE_COLUMNS = ["payload_id", "record_no", "HSNCODE", "ITNAME", "QTY", "TAXBLEAMT", "GST", "COMPANY",
+                "PRICE_PER_UNIT", "GST_AMOUNT", "TOTAL_WITH_GST"]
 REQUEST = "payload_id long, first_received_at timestamp, sent_at timestamp, body string"
 
 
@@ -96,31 +100,33 @@ class PayloadStream:
         return os.path.join(self.out_dir, name)
 
     def process(self, requests: DataFrame, epoch_id: int) -> None:
-        # The rows come out of the stream's state: read them once.
-        requests = requests.persist()
-        checked = pl.checked_payloads(requests.select(
-            "payload_id", F.col("first_received_at").alias("received_at"), "sent_at", "body")).persist()
-        try:
-            reports = reports_from_checked(checked, self.lookup)
-            first_seen = requests.select("payload_id", "first_received_at")
-            write_epoch(reports.join(first_seen, "payload_id"), self.path("reports"), epoch_id)
-            rejects = checked.where(F.col("reason").isNotNull()).select(
-                "payload_id", "reason", "detail", F.col("first_received_at"), "body")
-            write_epoch(rejects, self.path("quarantine"), epoch_id)
-            lines = company_lines(pl.accepted_lines(checked), self.lookup)
-            write_epoch(lines.select("payload_id", "record_no", "HSNCODE", "ITNAME", "QTY", "TAXBLEAMT",
-                                     "GST", "COMPANY", "GST_AMOUNT", "TOTAL_WITH_GST"),
-                        self.path("lines"), epoch_id)
-            summary = sm.company_summary(lines, BY)
-            write_epoch(summary, self.path("company_summary"), epoch_id)
-            write_epoch(top_lines(lines, BY, "record_no"), self.path("top_lines"), epoch_id)
-            write_epoch(top_companies(summary, BY), self.path("top_companies"), epoch_id)
-            self._running_totals(lines, epoch_id)
-            self._hourly(checked, lines, epoch_id)
-            self._late(checked, lines, epoch_id)
-        finally:
-            checked.unpersist()
-            requests.unpersist()
+        # Bodies are decoded and checked once; the outputs start from the written copy.
+        first_seen = F.col("first_received_at").alias("received_at")
+        checked = self.write(
+            pl.checked_payloads(requests.select("payload_id", first_seen, "sent_at", "body")).select(*CHECKED_COLUMNS),
+            "checked", epoch_id)
+        lines = self.write(company_lines(pl.accepted_lines(checked), self.lookup).select(*LINE_COLUMNS), "lines", epoch_id)
+        arrived = checked.select("payload_id", "first_received_at")
+        rejects = checked.where(F.col("reason").isNotNull()).select(
+            "payload_id", "reason", "detail", "first_received_at", "body")
+
+        def companies() -> None:
+            summary = self.write(sm.company_summary(lines, BY), "company_summary", epoch_id)
+            self.write(top_companies(summary, BY), "top_companies", epoch_id)
+
+        # The outputs don't build on each other, so none waits for another.
+        together(
+            self.spark,
+            lambda: self.write(reports_from_checked(checked, lines).join(arrived, "payload_id"), "reports", epoch_id),
+            lambda: self.write(rejects, "quarantine", epoch_id),
+            companies,
+            lambda: self.write(top_lines(lines, BY, "record_no"), "top_lines", epoch_id),
+            lambda: self._running_totals(lines, epoch_id),
+            lambda: self._hourly(checked, lines, epoch_id),
+            lambda: self._late(checked, lines, epoch_id))
+
+    def write(self, df: DataFrame, name: str, epoch_id: int) -> DataFrame:
+        return written_epoch(self.spark, df, self.path(name), epoch_id)
 
     def _running_totals(self, lines: DataFrame, epoch_id: int) -> None:
         batch = lines.groupBy("COMPANY").agg(
