@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import job_folder
-from .common import file_stream, previous_epoch, read_output, run_available, write_epoch
+from .common import file_stream, previous_epoch, read_output, run_available, write_epoch, written_epoch
 
 REDELIVERIES = ("payload_id long, deliveries long, first_received_at timestamp, last_received_at timestamp,"
                 " changed boolean")
@@ -101,12 +101,9 @@ def run_upload_sessions(spark: SparkSession, folder: str, out_dir: str | None =
         carried = previous_epoch(spark, os.path.join(out_dir, "open"), epoch)
         if carried is not None:
             sessions = sessions.unionByName(carried)
-        joined = joined_sessions(sessions, gap_hours).persist()
-        try:
-            write_epoch(joined.where("not open").drop("open"), os.path.join(out_dir, "closed"), epoch)
-            write_epoch(joined.where("open").drop("open"), os.path.join(out_dir, "open"), epoch)
-        finally:
-            joined.unpersist()
+        joined = written_epoch(spark, joined_sessions(sessions, gap_hours), os.path.join(out_dir, "joined"), epoch)
+        write_epoch(joined.where("not open").drop("open"), os.path.join(out_dir, "closed"), epoch)
+        write_epoch(joined.where("open").drop("open"), os.path.join(out_dir, "open"), epoch)
 
     run_available(file_stream(spark, folder, "ledger_batches", files_per_batch), process,
                   os.path.join(out_dir, "_checkpoint"), "upload_sessions")
