@@ -5,6 +5,9 @@ import io
 import json
 import zipfile
 
+import pyarrow as pa
+
+from ledgerlens.sources import json_bodies
 from ledgerlens.sources import payloads as pl
 from ledgerlens.sources import uploads as up
 
@@ -135,3 +138,14 @@ def test_damaged_workbook_is_unreadable():
     damaged[50:60] = b"\xff" * 10
     with pytest.raises(UnreadableWorkbook):
         first_sheet_rows(bytes(damaged))
+
+
+def test_bodies_are_decoded_a_little_at_a_time():
+    # Request bodies made up for the test.
+    bodies = ['[{"ITNAME": "%s"}]' % ("x" * 400_000), None, "[]", '{"data": [{"QTY": 1.50}]}'] * 6
+    parts = list(json_bodies.decode_rows(iter([pa.record_batch({"payload_id": list(range(24)), "body": bodies})])))
+    assert len(parts) > 1 and all(p.num_rows and p.column("body").nbytes < 2 * json_bodies.TEXT_AT_ONCE for p in parts)
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["payload_id"] for r in rows] == list(range(24))
+    assert [r["shape"] for r in rows[:4]] == ["array", "malformed", "array", "data_array"]
+    assert rows[3]["elements"] == [[("QTY", "1.50")]]
