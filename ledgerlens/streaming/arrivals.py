@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import job_folder
-from .common import file_stream, previous_epoch, read_output, run_available, write_epoch, written_epoch
+from .common import BATCH_BYTES, file_stream, previous_epoch, read_output, run_available, write_epoch, written_epoch
 
 REDELIVERIES = ("payload_id long, deliveries long, first_received_at timestamp, last_received_at timestamp,"
                 " changed boolean")
@@ -35,11 +35,11 @@ def repeated_deliveries(payloads: DataFrame) -> DataFrame:
     return counted.where(F.col("deliveries") > 1)
 
 
-def run_redeliveries(spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = 1) -> str:
+def run_redeliveries(spark: SparkSession, folder: str, out_dir: str | None = None, bytes_per_batch: int = BATCH_BYTES) -> str:
     """Watch the deliveries available in ``folder`` and write every request whose
     figures change, by micro-batch.  Returns ``out_dir``."""
     out_dir = out_dir or job_folder(spark, "redeliveries")
-    found = repeated_deliveries(file_stream(spark, folder, "payloads", files_per_batch))
+    found = repeated_deliveries(file_stream(spark, folder, "payloads", bytes_per_batch))
     run_available(found, lambda batch, epoch: write_epoch(batch, os.path.join(out_dir, "redeliveries"), epoch),
                   os.path.join(out_dir, "_checkpoint"), "redeliveries", mode="update")
     return out_dir
@@ -87,7 +87,7 @@ def joined_sessions(sessions: DataFrame, gap_hours: int = 24) -> DataFrame:
 
 
 def run_upload_sessions(spark: SparkSession, folder: str, out_dir: str | None = None, gap_hours: int = 24,
-                        files_per_batch: int = 1) -> str:
+                        bytes_per_batch: int = BATCH_BYTES) -> str:
     """Group the batches available in ``folder`` into sessions.  Returns ``out_dir``.
 
     Batches must arrive in the order of ``received_at``.  A session is written to
@@ -105,7 +105,7 @@ def run_upload_sessions(spark: SparkSession, folder: str, out_dir: str | None =
         write_epoch(joined.where("not open").drop("open"), os.path.join(out_dir, "closed"), epoch)
         write_epoch(joined.where("open").drop("open"), os.path.join(out_dir, "open"), epoch)
 
-    run_available(file_stream(spark, folder, "ledger_batches", files_per_batch), process,
+    run_available(file_stream(spark, folder, "ledger_batches", bytes_per_batch), process,
                   os.path.join(out_dir, "_checkpoint"), "upload_sessions")
     return out_dir
 

@@ -38,7 +38,7 @@ from ..plans.ledger import company_lines, lookup_table, top_companies, top_lines
 from ..plans.payloads import BY, REPORT_COLUMNS, reports_from_checked
 from ..session import job_folder
 from ..sources import payloads as pl
-from .common import file_stream, previous_epoch, read_output, run_available, together, write_epoch, written_epoch
+from .common import BATCH_BYTES, file_stream, previous_epoch, read_output, run_available, together, write_epoch, written_epoch
 
 # A request whose send time is more than this far behind the newest send
 # time seen before it is dropped from the event-time windows.
@@ -202,14 +202,14 @@ class PayloadStream:
 
 
 def run_payload_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       checkpoint: str | None = None, files_per_batch: int = 1) -> str:
+                       checkpoint: str | None = None, bytes_per_batch: int = BATCH_BYTES) -> str:
     """Process every payload file available in ``folder``; a later call with
     the same ``out_dir`` and ``checkpoint`` resumes where this one stopped.
     Returns ``out_dir``."""
     out_dir = out_dir or job_folder(spark, "payload_stream")
     checkpoint = checkpoint or os.path.join(out_dir, "_checkpoint")
     job = PayloadStream(spark, folder, out_dir)
-    run_available(new_requests(file_stream(spark, folder, "payloads", files_per_batch)), job.process, checkpoint,
+    run_available(new_requests(file_stream(spark, folder, "payloads", bytes_per_batch)), job.process, checkpoint,
                   "payload_stream")
     return out_dir
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import job_folder
 from ..sources import uploads as up
-from .common import file_stream, read_output, run_available, together, write_epoch, written_epoch
+from .common import BATCH_BYTES, file_stream, read_output, run_available, together, write_epoch, written_epoch
 
 LINES_SCHEMA = ("file_id long, row_no int, HSNCODE string, ITNAME string, QTY double, TAXBLEAMT double,"
                 " GST double")
@@ -42,11 +42,11 @@ class UploadStream:
 
 
 def run_upload_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                      checkpoint: str | None = None, files_per_batch: int = 1) -> str:
+                      checkpoint: str | None = None, bytes_per_batch: int = BATCH_BYTES) -> str:
     out_dir = out_dir or job_folder(spark, "upload_stream")
     checkpoint = checkpoint or os.path.join(out_dir, "_checkpoint")
     job = UploadStream(spark, out_dir)
-    run_available(file_stream(spark, folder, "upload_files", files_per_batch).dropDuplicates(["file_id"]), job.process, checkpoint,
+    run_available(file_stream(spark, folder, "upload_files", bytes_per_batch).dropDuplicates(["file_id"]), job.process, checkpoint,
                   "upload_stream")
     return out_dir
 

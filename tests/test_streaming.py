@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 
 from ledgerlens.plans import payloads, uploads
+from ledgerlens.streaming import common
 from ledgerlens.streaming import payload_stream as ps
 from ledgerlens.streaming import upload_stream as us
 
@@ -55,3 +56,19 @@ def test_upload_stream_equals_batch_read(spark, small_folder, scratch):
     want = uploads.read_sales_mixed(spark, small_folder)
     assert got.columns == want.columns and got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_waiting_files_share_a_micro_batch(spark, scratch):
+    for number in range(3):
+        spark.range(number * 10, number * 10 + 10).coalesce(1).write.parquet(os.path.join(scratch, f"numbers{'_' * number}.parquet"))
+
+    def batches(name, **limit):
+        seen = []
+        common.run_available(common.file_stream(spark, scratch, "numbers", **limit),
+                             lambda df, epoch: seen.append(sorted(r[0] for r in df.collect())),
+                             os.path.join(scratch, name), name)
+        return seen
+
+    assert batches("together") == [list(range(30))]
+    apart = batches("apart", bytes_per_batch=1)
+    assert len(apart) == 3 and sorted(sum(apart, [])) == list(range(30))
