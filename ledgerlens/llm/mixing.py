@@ -110,14 +110,32 @@ def position(words: F.Column, target: F.Column, schedule: F.Column) -> F.Column:
     return F.aggregate(F.sequence(F.lit(1), phases), state, step)["time"] / phases
 
 
+def in_order(taken: DataFrame) -> DataFrame:
+    """Sort the passes by training position and number them from 0: ``place``.
+
+    Each part of the range sort is numbered on its own and begins where the
+    parts before it end; the window runs over one row per part.
+    """
+    key = ["position", "doc_id", "row", "pass"]
+    number = F.monotonically_increasing_id()  # part number, then 33 bits for the row within the part
+    ranged = staged(taken.repartitionByRange(*key).sortWithinPartitions(*key).withColumn("number", number), "training-order")
+    part = F.shiftright("number", 33)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
+    place = F.col("first") + F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
+    return ranged.withColumn("part", part).join(F.broadcast(parts), "part").select(*taken.columns, place.alias("place"))
+
+
 def curriculum(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: int = 3, seed: int = 17,
                schedules: Sequence[Sequence[float]] = (RISING, FALLING)) -> tuple[DataFrame, DataFrame]:
     """Mix ``docs``: a table of all documents and one of the passes taken.
 
     The first has ``row`` (the caller's row number), ``doc_id``, ``source``,
     ``size``, ``source_size``, ``target`` and ``passes``; the second repeats a
-    document for each pass, with its training ``position``.  A pass is taken
-    when the middle of the document lies before the source's target.
+    document for each pass, with its training ``position`` and its ``place`` in
+    the training order.  A pass is taken when the middle of the document lies
+    before the source's target.
     """
     sized = staged(docs.select("row", "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = staged(source_targets(sized, weights, cap), "targets")
@@ -130,7 +148,7 @@ def curriculum(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: int =
     taken = mixed.where("passes > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes").cast("int") - 1)))
     given = F.least(F.col("start") + F.col("pass") * F.col("source_size"), F.col("target"))
     taken = taken.withColumn("position", position(given, F.col("target"), F.element_at(plans, (F.col("turn") % len(schedules) + 1).cast("int"))))
-    return mixed, taken.select("row", "doc_id", "pass", "position")
+    return mixed, in_order(taken.select("row", "doc_id", "pass", "position"))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -147,16 +165,17 @@ def mixed_order(docs: DataFrame, with_position: bool = False) -> DataFrame:
     """
     own = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-input")
     _, taken = curriculum(own.select(F.col("__row").alias("row"), "doc_id", "source", "text"))
-    plan = taken.select(F.col("row").alias("__row"), F.col("position").alias("__position"), F.col("pass").alias("__pass"))
-    ordered = own.join(plan, "__row").repartitionByRange("__position", "__row").sortWithinPartitions("__position", "__row", "__pass")
+    plan = taken.select(F.col("row").alias("__row"), F.col("position").alias("__position"), F.col("place").alias("__place"))
+    ordered = own.join(plan, "__row").repartitionByRange("__place").sortWithinPartitions("__place")
     position = [F.col("__position").alias("training_position")] if with_position else []
     kept = [c for c in docs.columns if not (with_position and c == "training_position")]
     return ordered.select(*[f"`{c}`" for c in kept], *position)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document of ``folder`` the mix takes, and when first."""
+    """How many words of every document of ``folder`` the mix takes, when first, and
+    at which place of the training order."""
     mixed, taken = curriculum(numbered(read(spark, folder, "documents").select("doc_id", "source", "text")))
-    used = taken.groupBy("row").agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("first_position"))
+    used = taken.groupBy("row").agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("first_position"), F.min("place").alias("first_place"))
     return mixed.join(used, "row", "left").select(
-        "doc_id", "size", "source_size", "target", (F.coalesce("n", F.lit(0)) * F.col("size")).alias("taken"), "first_position")
+        "doc_id", "size", "source_size", "target", (F.coalesce("n", F.lit(0)) * F.col("size")).alias("taken"), "first_position", "first_place")

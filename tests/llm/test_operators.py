@@ -72,7 +72,9 @@ def test_mix_meets_targets(spark, docs):
         assert abs(sum(r.passes * r.size for r in own) - own[0].target) <= 45
         assert own[0].target <= 3 * own[0].source_size + 1e-6
     assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(sum(r.size for r in rows))
-    assert all(0 <= r.position <= 1 for r in taken.collect())
+    order = sorted(taken.collect(), key=lambda r: r.place)
+    assert [r.place for r in order] == list(range(sum(r.passes for r in rows)))
+    assert all(0 <= r.position <= 1 for r in order) and all(a.position <= b.position for a, b in zip(order, order[1:]))
     ordered = mixing.mixed_order(docs)
     assert ordered.columns == docs.columns and ordered.count() > 0
     assert mixing.mixed_order(docs.limit(0)).count() == 0
