@@ -163,7 +163,7 @@ def mixed_order(docs: DataFrame, with_position: bool = False) -> DataFrame:
     document's ``training_position``, by which the order can be told again.  It
     replaces a column of that name.
     """
-    own = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-input")
+    own = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-input", "zstd")
     _, taken = curriculum(own.select(F.col("__row").alias("row"), "doc_id", "source", "text"))
     plan = taken.select(F.col("row").alias("__row"), F.col("position").alias("__position"), F.col("place").alias("__place"))
     ordered = own.join(plan, "__row").repartitionByRange("__place").sortWithinPartitions("__place")

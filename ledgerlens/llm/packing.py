@@ -171,7 +171,7 @@ def packed(pieces: DataFrame, window: int = 1024, group_rows: int = 20_000, reac
 def token_sequences(docs: DataFrame, folder: str | None = None, order: str | None = None) -> DataFrame:
     """Tokenise and pack ``docs``, with the ids of every piece.  Sequences follow
     the column ``order``, if one is named."""
-    return packed(staged(token_pieces(docs, folder or os.environ["TOKENIZER_DIR"], order=order), "pieces"))
+    return packed(staged(token_pieces(docs, folder or os.environ["TOKENIZER_DIR"], order=order), "pieces", "zstd"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,14 +12,15 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the shared job folder and read it back.
 
     Later steps start from the written copy, so a lost executor costs a
-    reread instead of a recomputation, and nothing is computed twice.
+    reread instead of a recomputation, and nothing is computed twice.  Whole
+    texts and token ids take about a third less room with ``zstd``.
     """
     path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

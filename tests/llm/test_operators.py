@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import chat, exact, extraction, graph, mixing, packing, scoring, shingles, toxicity, vectors, warc
+from ledgerlens.llm import chat, exact, extraction, graph, mixing, packing, scoring, shingles, tables, toxicity, vectors, warc
 from ledgerlens.session import job_folder
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -80,6 +80,12 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mixed_order(docs.limit(0)).count() == 0
 
 
+def test_staged_copies_can_be_packed_tighter(spark):
+    ids = spark.createDataFrame([(np.random.default_rng(i).integers(0, 50_000, 1024).astype("<u4").tobytes(),) for i in range(200)], "ids binary")
+    size = lambda df: sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+    assert size(tables.staged(ids, "ids", "zstd")) < 0.7 * size(tables.staged(ids, "ids"))
+
+
 def test_shingle_components_equal_brute_force(docs):
     rows = docs.collect()
     sets = [set(shingles.shingles(r.text).tolist()) for r in rows]
