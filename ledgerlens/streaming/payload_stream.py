@@ -23,12 +23,9 @@ read again.  Outputs:
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.numeric import exact_sum, merged_sum, sum_value
 from ..functions.times import utc_hour
@@ -63,28 +60,22 @@ OUTPUTS = {
 CHECKED_COLUMNS = ["payload_id", "first_received_at", "sent_at", "body", "records", "reason", "detail"]
 LINE_COLUMNS = ["payload_id", "record_no", "HSNCODE", "ITNAME", "QTY", "TAXBLEAMT", "GST", "COMPANY",
                 "PRICE_PER_UNIT", "GST_AMOUNT", "TOTAL_WITH_GST"]
-REQUEST = "payload_id long, first_received_at timestamp, sent_at timestamp, body string"
 
 
-def new_requests(payloads: DataFrame) -> DataFrame:
-    """The first delivery of every request in a stream of deliveries.
+def with_new_ids(payloads: DataFrame) -> DataFrame:
+    """A stream's deliveries, and one row more for each request that appears for
+    the first time: it has only ``payload_id``, and ``is_new`` is true."""
+    new = payloads.select("payload_id").dropDuplicates().withColumn("is_new", F.lit(True))
+    return payloads.select("payload_id", "received_at", "sent_at", "body").unionByName(new, allowMissingColumns=True)
 
-    Of several in one micro-batch the earliest counts; what comes in later
-    micro-batches is dropped.
-    """
-    def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earliest = None
-        for frame in frames:
-            if not state.exists:
-                row = frame.nsmallest(1, "received_at")
-                if earliest is None or row["received_at"].iloc[0] < earliest["received_at"].iloc[0]:
-                    earliest = row
-        if earliest is not None:
-            state.update((True,))
-            yield earliest.rename(columns={"received_at": "first_received_at"})
 
-    return (payloads.select("payload_id", "received_at", "sent_at", "body").groupBy("payload_id")
-            .applyInPandasWithState(first, REQUEST, "answered boolean", "append", GroupStateTimeout.NoTimeout))
+def new_requests(deliveries: DataFrame) -> DataFrame:
+    """The earliest delivery of each new request among a micro-batch's rows, as
+    ``with_new_ids`` gives them; requests of earlier micro-batches are dropped."""
+    requests = deliveries.groupBy("payload_id").agg(
+        F.min("received_at").alias("received_at"), F.min_by("sent_at", "received_at").alias("sent_at"),
+        F.min_by("body", "received_at").alias("body"), F.max("is_new").alias("is_new"))
+    return requests.where("is_new").drop("is_new")
 
 
 class PayloadStream:
@@ -99,12 +90,9 @@ class PayloadStream:
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
-    def process(self, requests: DataFrame, epoch_id: int) -> None:
+    def process(self, deliveries: DataFrame, epoch_id: int) -> None:
         # Bodies are decoded and checked once; the outputs start from the written copy.
-        first_seen = F.col("first_received_at").alias("received_at")
-        checked = self.write(
-            pl.checked_payloads(requests.select("payload_id", first_seen, "sent_at", "body")).select(*CHECKED_COLUMNS),
-            "checked", epoch_id)
+        checked = self.write(pl.checked_payloads(new_requests(deliveries)).select(*CHECKED_COLUMNS), "checked", epoch_id)
         lines = self.write(company_lines(pl.accepted_lines(checked), self.lookup).select(*LINE_COLUMNS), "lines", epoch_id)
         arrived = checked.select("payload_id", "first_received_at")
         rejects = checked.where(F.col("reason").isNotNull()).select(
@@ -209,7 +197,7 @@ def run_payload_stream(spark: SparkSession, folder: str, out_dir: str | None = N
     out_dir = out_dir or job_folder(spark, "payload_stream")
     checkpoint = checkpoint or os.path.join(out_dir, "_checkpoint")
     job = PayloadStream(spark, folder, out_dir)
-    run_available(new_requests(file_stream(spark, folder, "payloads", bytes_per_batch)), job.process, checkpoint,
+    run_available(with_new_ids(file_stream(spark, folder, "payloads", bytes_per_batch)), job.process, checkpoint,
                   "payload_stream")
     return out_dir
 

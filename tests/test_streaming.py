@@ -1,6 +1,7 @@
 """Stream jobs resume from their checkpoint without losing or repeating
 results, and end equal to the batch jobs."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -72,3 +73,13 @@ def test_waiting_files_share_a_micro_batch(spark, scratch):
     assert batches("together") == [list(range(30))]
     apart = batches("apart", bytes_per_batch=1)
     assert len(apart) == 3 and sorted(sum(apart, [])) == list(range(30))
+
+
+def test_only_new_requests_are_answered_by_their_earliest_delivery(spark):
+    # Deliveries made up for this test: request 1 came twice, request 2 in an earlier micro-batch too.
+    at = dt.datetime(2025, 3, 1, 12)
+    rows = [(1, at + dt.timedelta(hours=1), None, "later", None), (1, at, None, "first", None), (2, at, None, "again", None),
+            (1, None, None, None, True)]
+    batch = spark.createDataFrame(
+        rows, "payload_id long, received_at timestamp, sent_at timestamp, body string, is_new boolean")
+    assert [(r.payload_id, r.body) for r in ps.new_requests(batch).collect()] == [(1, "first")]
