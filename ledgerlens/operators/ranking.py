@@ -15,6 +15,9 @@ and one hot value would overload whichever task holds it.  Instead:
 3. a running count inside each ``(group, bucket)`` plus the count of all
    earlier buckets (a tiny table) gives ``L`` for every value;
 4. the ranks are joined back to the lines on ``(group, value)``.
+
+Where the lines form groups, only groups too large for one task need this; the
+others are ranked by windows inside the group, which move each line once.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from ..functions.numeric import finite
 from .stages import staged
 
 VALUES_PER_BUCKET = 1 << 16
+# Groups of more lines than this are spread over tasks by value.
+LINES_PER_GROUP = 1 << 18
 
 
 def _clean_value(col: Column) -> Column:
@@ -85,6 +90,10 @@ def value_ranks(df: DataFrame, value: Column, by: Sequence[str] = (),
                          (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_below"), "_n")
 
 
+def _percentile(below: Column, equal: Column, count: Column) -> Column:
+    return (below + (equal + F.lit(1)) / F.lit(2.0)) / count * F.lit(100.0)
+
+
 def percentile_rank(df: DataFrame, value_col: str, out: str, by: Sequence[str] = (),
                     buckets: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the exact percentile rank of ``value_col`` in its group,
@@ -94,14 +103,50 @@ def percentile_rank(df: DataFrame, value_col: str, out: str, by: Sequence[str] =
     ranks are then counted from it instead of repeating those steps."""
     by = list(by)
     ranks = value_ranks(df if source is None else source, F.col(value_col), by, buckets)
-    pct = ((F.col("_below") + (F.col("_c") + F.lit(1)) / F.lit(2.0)) / F.col("_n") * F.lit(100.0))
-    ranks = ranks.select(*by, "_v", pct.alias(out))
+    ranks = ranks.select(*by, "_v", _percentile(F.col("_below"), F.col("_c"), F.col("_n")).alias(out))
     keyed = df.withColumn("_v", _clean_value(F.col(value_col)))
     # Many lines to one value row: adaptive execution broadcasts a small rank
     # table and splits partitions of a hot value when it shuffles.
     return keyed.join(ranks, by + ["_v"], "left").drop("_v")
 
 
+def _ranked_inside_groups(df: DataFrame, columns: dict[str, str], by: list[str]) -> DataFrame:
+    """Percentile ranks by windows: one shuffle by group serves all columns."""
+    known = F.lit(True)
+    for key in by:
+        known = known & F.col(key).isNotNull()
+    for value_col, out in columns.items():
+        df = df.withColumn("_v", _clean_value(F.col(value_col)))
+        upto = F.count("_v").over(Window.partitionBy(*by).orderBy("_v"))
+        equal = F.count("_v").over(Window.partitionBy(*by, "_v"))
+        rank = _percentile(upto - equal, equal, F.count("_v").over(Window.partitionBy(*by)))
+        df = df.withColumn(out, F.when(known & F.col("_v").isNotNull(), rank)).drop("_v")
+    return df
+
+
+def percentile_ranks(df: DataFrame, columns: dict[str, str], by: Sequence[str] = (),
+                     source: DataFrame | None = None, lines_per_group: int = LINES_PER_GROUP) -> DataFrame:
+    """Add the exact percentile rank of several columns, named by ``columns``
+    (value column to output), as ``percentile_rank`` defines it."""
+    by = list(by)
+    source = df if source is None else source
+
+    def spread(lines: DataFrame, plain: DataFrame) -> DataFrame:
+        for value_col, out in columns.items():
+            lines = percentile_rank(lines, value_col, out, by, source=plain)
+        return lines
+
+    if not by:
+        return spread(df, source)
+    large = staged(source.groupBy(*by).agg(F.count(F.lit(1)).alias("_lines"))
+                   .where(F.col("_lines") > lines_per_group).select(*by), "large_groups")
+    if large.isEmpty():
+        return _ranked_inside_groups(df, columns, by)
+    large = F.broadcast(large)
+    return _ranked_inside_groups(df.join(large, by, "left_anti"), columns, by).unionByName(
+        spread(df.join(large, by, "left_semi"), source.join(large, by, "left_semi")))
+
+
 def exact_quantile_values(df: DataFrame, value: Column, positions: dict[str, Column],
                           by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Values at given 1-based ascending positions of each group.

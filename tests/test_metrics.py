@@ -110,3 +110,16 @@ def test_batches_are_independent(spark, edge):
     per = {(r.batch_id, r.line_id): r.REVENUE_PERCENTILE for r in with_ranks_and_score(two, ["batch_id"]).collect()}
     for line_id, exp in EXPECTED.items():
         assert close(per[(1, line_id)], exp[3]) and close(per[(2, line_id)], exp[3])
+
+
+def test_ranks_in_groups_do_not_depend_on_their_size(spark):
+    from ledgerlens.operators.ranking import percentile_ranks
+    lines = spark.createDataFrame(
+        [(g, i, v) for g, values in ((1, [2.0, 2.0, -1.0, None, 5.0]), (2, [3.0]), (3, [0.0, -0.0, 7.0]), (None, [1.0]))
+         for i, v in enumerate(values)], "batch_id long, line_id int, QTY double")
+    inside, spread, mixed = (
+        {(r.batch_id, r.line_id): r.P for r in percentile_ranks(lines, {"QTY": "P"}, ["batch_id"], lines_per_group=n).collect()}
+        for n in (100, 0, 3))
+    assert inside == spread == mixed
+    assert [inside[1, i] for i in range(5)] == [62.5, 62.5, 25.0, None, 100.0]
+    assert inside[3, 0] == inside[3, 1] == 50.0 and inside[None, 0] is None
