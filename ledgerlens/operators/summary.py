@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_sum, mean_rounded, sum_rounded, sum_truncated, sum_value
+from ..functions.numeric import exact_sum, mean_rounded, merged_sum, sum_rounded, sum_truncated, sum_value
 
 SUMMARY_COLUMNS = ["COMPANY", "Product_Count", "Total_Quantity", "Avg_Quantity", "Total_Revenue",
                    "Avg_Revenue", "Total_GST", "Total_With_GST", "Avg_Price_Per_Unit",
@@ -30,16 +30,26 @@ def company_summary(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     name, not distinct products.  Totals are 0 and means NULL when a company
     has no values.  Everything is rounded half to even to 2 places.
     """
-    by = list(by)
-    agg = lines.groupBy(*by, "COMPANY").agg(
-        F.count("ITNAME").alias("Product_Count"),
+    return summary_from_sums(company_sums(lines, by), by)
+
+
+def company_sums(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact sums and counts per company (per group) from which both the
+    company summary and the headline totals follow."""
+    return lines.groupBy(*by, "COMPANY").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("ITNAME").alias("Product_Count"),
         exact_sum(F.col("QTY")).alias("_q"), F.count("QTY").alias("_nq"),
         exact_sum(F.col("TAXBLEAMT")).alias("_r"), F.count("TAXBLEAMT").alias("_nr"),
         exact_sum(F.col("GST_AMOUNT")).alias("_g"),
         exact_sum(F.col("TOTAL_WITH_GST")).alias("_t"),
         exact_sum(F.col("PRICE_PER_UNIT")).alias("_p"), F.count("PRICE_PER_UNIT").alias("_np"),
     )
-    out = agg.select(
+
+
+def summary_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The company summary from ``company_sums``."""
+    by = list(by)
+    out = sums.select(
         *by, "COMPANY", "Product_Count",
         sum_rounded(F.col("_q")).alias("Total_Quantity"),
         mean_rounded(F.col("_q"), F.col("_nq")).alias("Avg_Quantity"),
@@ -85,6 +95,19 @@ def summary_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return agg.select(*by, *TOTALS_COLUMNS)
 
 
+def totals_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The headline totals from ``company_sums``."""
+    agg = sums.groupBy(*by).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        sum_value(merged_sum(F.col("_r"))).alias("total_revenue"),
+        sum_truncated(merged_sum(F.col("_q"))).alias("total_quantity"),
+        sum_value(merged_sum(F.col("_g"))).alias("total_gst"),
+        sum_value(merged_sum(F.col("_t"))).alias("grand_total"),
+        F.count("COMPANY").alias("total_companies"),
+    )
+    return agg.select(*by, *TOTALS_COLUMNS)
+
+
 def company_count(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return lines.groupBy(*by).agg(F.count_distinct("COMPANY").alias("total_companies"))
 

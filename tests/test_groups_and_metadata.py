@@ -46,3 +46,15 @@ def test_ranks_from_plain_sales_equal_those_from_the_lines(spark):
                                   "line_id long, QTY double, TAXBLEAMT double")
     lines = sales.selectExpr("*", "'A' AS COMPANY")
     assert set(with_ranks_and_score(lines, sales=sales).collect()) == set(with_ranks_and_score(lines).collect())
+
+
+def test_totals_follow_from_company_sums(spark):
+    from ledgerlens.operators import summary as sm
+    lines = spark.createDataFrame(
+        [(1, "A", "x", 1.5, 0.1, 0.2, 0.3, 0.4), (1, "B", None, 2.0, 1e13, None, float("nan"), None),
+         (1, "A", "y", None, 0.2, 0.1, 0.1, 0.1), (2, "A", "x", -3.9, None, None, None, None)],
+        "batch_id int, COMPANY string, ITNAME string, QTY double, TAXBLEAMT double, GST_AMOUNT double,"
+        " TOTAL_WITH_GST double, PRICE_PER_UNIT double")
+    for rows, by in ((lines, ["batch_id"]), (lines, []), (lines.limit(0), [])):
+        assert (sorted(sm.totals_from_sums(sm.company_sums(rows, by), by).collect())
+                == sorted(sm.summary_totals(rows, by).collect()))
