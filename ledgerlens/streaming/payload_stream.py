@@ -23,6 +23,7 @@ read again.  Outputs:
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,14 +86,19 @@ class PayloadStream:
         self.spark = spark
         self.folder = folder
         self.out_dir = out_dir
-        self.lookup = lookup_table(spark, folder)
+
+    @cached_property
+    def lookup(self) -> DataFrame:
+        return lookup_table(self.spark, self.folder)
 
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
     def process(self, deliveries: DataFrame, epoch_id: int) -> None:
         # Bodies are decoded and checked once; the outputs start from the written copy.
-        checked = self.write(pl.checked_payloads(new_requests(deliveries)).select(*CHECKED_COLUMNS), "checked", epoch_id)
+        # The catalog lookup, built in the first micro-batch, needs no request and doesn't wait for them.
+        requests = pl.checked_payloads(new_requests(deliveries)).select(*CHECKED_COLUMNS)
+        checked, _ = together(self.spark, lambda: self.write(requests, "checked", epoch_id), lambda: self.lookup)
         lines = self.write(company_lines(pl.accepted_lines(checked), self.lookup).select(*LINE_COLUMNS), "lines", epoch_id)
         arrived = checked.select("payload_id", "first_received_at")
         rejects = checked.where(F.col("reason").isNotNull()).select(
